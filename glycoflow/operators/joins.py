@@ -1,0 +1,20 @@
+"""Join helpers with an explicit size check before broadcasting."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A side is broadcast only when a count proves it is at most this many rows.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
+
+    The count is an explicit check: a side whose size is not bounded by
+    construction is only broadcast after it has been measured. Larger sides
+    are left to a shuffle join (AQE may still pick a broadcast at run time).
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
