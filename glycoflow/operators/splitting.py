@@ -178,3 +178,27 @@ def batch_ids(df: DataFrame, batch_size: int, epoch: int, seed: int = 42) -> Dat
         n_batches -= 1
     bid = F.least(F.floor(F.col("_rank") / F.lit(batch_size)), F.lit(max(n_batches - 1, 0)))
     return ranked.withColumn("batch_id", bid.cast("long")).drop("_rank")
+
+
+def ordered_rank(df: DataFrame, keys: list[str], out_col: str = "rank",
+                 partitions: int | None = None) -> DataFrame:
+    """0-based position of every row in the order of ``keys``, without a one-task sort.
+
+    Rows are range-partitioned and sorted within partitions, checkpointed so
+    positions are stable under retries, then numbered per partition; a count
+    per partition gives each partition's offset.
+    """
+    spark = df.sparkSession
+    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ordered = df.repartitionByRange(n_parts, *keys).sortWithinPartitions(*keys).checkpoint()
+    mid = F.monotonically_increasing_id()
+    numbered = (ordered.withColumn("_mid", mid)
+                .withColumn("_p", F.shiftright("_mid", 33))
+                .withColumn("_i", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))))
+    counts = numbered.groupBy("_p").count()
+    w = Window.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per partition: the ordered window is bounded by the partition count.
+    offsets = counts.select("_p", F.coalesce(F.sum("count").over(w), F.lit(0)).alias("_off"))
+    return (numbered.join(F.broadcast(offsets), "_p")
+            .withColumn(out_col, F.col("_off") + F.col("_i"))
+            .drop("_mid", "_p", "_i", "_off"))
