@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glycoflow.functions.columns import bce_with_logits, sigmoid
+from glycoflow.session import ship_package
 
 
 def confusion_exprs(pred: str = "predicted", label: str = "label"):
@@ -64,6 +65,7 @@ def _auc_partition(batches):
 def roc_auc_exact(df: DataFrame, score: str = "logit", label: str = "label", partitions: int | None = None):
     """Share of (positive, negative) pairs ranked right, ties counting half; None with one class."""
     spark: SparkSession = df.sparkSession
+    ship_package(spark)
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     y = F.col(label).cast("double")
     grouped = df.groupBy(F.col(score).alias("score")).agg(

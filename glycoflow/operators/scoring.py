@@ -11,6 +11,7 @@ from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 from glycoflow import config as C
 from glycoflow.functions.columns import sigmoid
 from glycoflow.operators.network import forward_inference
+from glycoflow.session import ship_package
 
 
 def score_logits(df: DataFrame, models: dict[int, tuple[dict, str]], keep: list[str],
@@ -21,6 +22,7 @@ def score_logits(df: DataFrame, models: dict[int, tuple[dict, str]], keep: list[
     is scored with one matrix product per layer, in inference mode.
     """
     spark = df.sparkSession
+    ship_package(spark)
     filled = df.select(*keep, *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(f"_x{i}")
                                 for i, c in enumerate(features)])
     bc = spark.sparkContext.broadcast(models)
