@@ -36,6 +36,7 @@ class _Target:
     inside: int         # rows within [lo, hi]
     margin: float       # bracket half-width, as a share of the bracket's rows
     value: float | None = None
+    distinct: int | None = None  # estimated distinct values inside the bracket
 
 
 def _in_bracket(col, t: _Target):
@@ -96,7 +97,9 @@ def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float],
 def _refine(clean: DataFrame, targets: dict, accuracy: int, max_rows: int) -> None:
     """Narrow every bracket until it holds at most ``max_rows`` rows."""
     for _ in range(64):
-        open_targets = [t for t in targets.values() if t.inside > max_rows]
+        # Exact ranking groups equal values, so a bracket of few distinct values is small enough.
+        open_targets = [t for t in targets.values()
+                        if t.inside > max_rows and (t.distinct is None or t.distinct > max_rows // 2)]
         if not open_targets:
             return
         # Pass 1: approximate values at the bracket's relative ranks.
@@ -119,13 +122,16 @@ def _refine(clean: DataFrame, targets: dict, accuracy: int, max_rows: int) -> No
         for i, (t, lo, hi) in enumerate(proposals):
             col = F.col(t.column)
             exprs.append(F.count_if(col < F.lit(lo)).alias(f"below{i}"))
-            exprs.append(F.count_if((col >= F.lit(lo)) & (col <= F.lit(hi))).alias(f"inside{i}"))
+            inside = (col >= F.lit(lo)) & (col <= F.lit(hi))
+            exprs.append(F.count_if(inside).alias(f"inside{i}"))
+            exprs.append(F.approx_count_distinct(F.when(inside, col)).alias(f"nd{i}"))
         counts = clean.agg(*exprs).first()
         for i, (t, lo, hi) in enumerate(proposals):
             below, inside = counts[f"below{i}"], counts[f"inside{i}"]
             if below <= t.rank < below + inside:
-                if inside < t.inside:
+                if inside < t.inside or counts[f"nd{i}"] <= max_rows // 2:
                     t.lo, t.hi, t.below, t.inside = lo, hi, below, inside
+                    t.distinct = counts[f"nd{i}"]
                 else:
                     t.margin = t.margin / 4
             else:

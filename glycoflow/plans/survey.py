@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glycoflow import config as C
-from glycoflow.functions.columns import clean_double, is_missing, site_key
+from glycoflow.functions.columns import clean_double, site_key
 from glycoflow.operators import preparation as P
 from glycoflow.operators import profiling as PR
 from glycoflow.operators.correlation import correlation_matrix as corr_matrix
@@ -304,7 +304,3 @@ def approx_distinct_participants(spark: SparkSession, data_dir: str) -> DataFram
             .agg(F.count(F.lit(1)).alias("rows"),
                  F.approx_count_distinct("participant_id", 0.01).alias("participants")))
 
-
-def missing_flag_exprs(df: DataFrame, columns: list[str]):
-    types = {f.name: f.dataType for f in df.schema.fields}
-    return {c: is_missing(c, types[c]) for c in columns}

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glycoflow import config as C
-from glycoflow.functions.columns import ASCII_SPACE, parse_number, trim_ascii
+from glycoflow.functions.columns import parse_number, trim_ascii
 from glycoflow.operators import preparation as P
 from glycoflow.operators import profiling as PR
 from glycoflow.operators.correlation import correlations_with
@@ -144,5 +144,3 @@ def write_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     prepared = run_preparation(spark, data_dir, out_dir, "all")
     return write_split_tables(prepared, f"{out_dir}/splits").select("split", "row_count", "positives", "header")
 
-
-ASCII_WS = ASCII_SPACE

@@ -59,9 +59,9 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 def work_root(spark: SparkSession) -> str:
     """Shared folder for tables written by jobs (below the checkpoint folder)."""
+    active = ensure_checkpoint_dir(spark)
     conf_root = spark.conf.get("spark.checkpoint.dir", None)
-    base = conf_root.rstrip("/") if conf_root else ensure_checkpoint_dir(spark)
-    ensure_checkpoint_dir(spark)
+    base = conf_root.rstrip("/") if conf_root else active
     return f"{base}/glycoflow-work"
 
 
