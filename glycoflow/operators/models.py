@@ -14,6 +14,9 @@ from glycoflow.operators.network import params_from_rows
 
 D = C.TRAIN_DEFAULTS
 
+# Networks are broadcast to every task; refuse ones whose tensors exceed this many values.
+MAX_BROADCAST_VALUES = 20_000_000
+
 
 def _num_default(col: str, value, cast: str) -> Column:
     c = F.col(col)
@@ -105,6 +108,9 @@ def load_model(params: DataFrame, configs: DataFrame, model_id: int) -> tuple[di
         raise ValueError(f"model {model_id} has no tensors")
     if not check["is_valid"]:
         raise ValueError(f"model {model_id} has a bad tensor: {check['problem']}")
+    size = params.where(F.col("model_id") == model_id).agg(F.sum(F.size("vals"))).first()[0] or 0
+    if size > MAX_BROADCAST_VALUES:
+        raise ValueError(f"model {model_id} has {size} values, more than can be broadcast")
     rows = params.where(F.col("model_id") == model_id).dropDuplicates(["tensor_name"]).collect()
     act = (configs.where(F.col("config_id") == check["config_id"]).select("activation").first())
     activation = (act["activation"] if act and act["activation"] else D["activation"])

@@ -65,17 +65,27 @@ def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float],
     handful of values reach the driver.
     """
     clean = df.select(*[clean_double(c).alias(c) for c in columns])
-    counts = clean.agg(*[F.count(c).alias(c) for c in columns]).first().asDict()
+    # One pass gives the counts and a first sketch bracket around every wanted position.
+    margin = 3.0 / accuracy
+    pcts = [q for p in probs for q in (max(0.0, p - margin), min(1.0, p + margin))]
+    first = clean.agg(*[F.count(c).alias(f"n{i}") for i, c in enumerate(columns)],
+                      *[F.percentile_approx(c, F.array(*[F.lit(q) for q in pcts]), accuracy).alias(f"a{i}")
+                        for i, c in enumerate(columns)]).first()
+    counts = {c: first[f"n{i}"] for i, c in enumerate(columns)}
 
     targets: dict[tuple[str, int], _Target] = {}
-    for c in columns:
+    proposals = []
+    for i, c in enumerate(columns):
         n = counts[c]
-        for p in probs:
+        for j, p in enumerate(probs):
             if n == 0:
                 continue
             for r in _positions(n, p)[:2]:
-                targets.setdefault((c, r), _Target(c, r, None, None, 0, n, 3.0 / accuracy))
-
+                if (c, r) not in targets:
+                    t = targets[(c, r)] = _Target(c, r, None, None, 0, n, margin)
+                    approx = first[f"a{i}"]
+                    proposals.append((t, approx[2 * j], approx[2 * j + 1]))
+    _check_proposals(clean, proposals, max_bracket_rows)
     _refine(clean, targets, accuracy, max_bracket_rows)
     _select_in_brackets(clean, targets)
 
@@ -117,29 +127,35 @@ def _refine(clean: DataFrame, targets: dict, accuracy: int, max_rows: int) -> No
         for i, t in enumerate(open_targets):
             lo, hi = approx[f"b{i}"]
             proposals.append((t, lo, hi))
-        # Pass 2: exact counts below and inside each proposed bracket.
-        exprs = []
-        for i, (t, lo, hi) in enumerate(proposals):
-            col = F.col(t.column)
-            exprs.append(F.count_if(col < F.lit(lo)).alias(f"below{i}"))
-            inside = (col >= F.lit(lo)) & (col <= F.lit(hi))
-            exprs.append(F.count_if(inside).alias(f"inside{i}"))
-            exprs.append(F.approx_count_distinct(F.when(inside, col)).alias(f"nd{i}"))
-        counts = clean.agg(*exprs).first()
-        for i, (t, lo, hi) in enumerate(proposals):
-            below, inside = counts[f"below{i}"], counts[f"inside{i}"]
-            if below <= t.rank < below + inside:
-                if inside < t.inside or counts[f"nd{i}"] <= max_rows // 2:
-                    t.lo, t.hi, t.below, t.inside = lo, hi, below, inside
-                    t.distinct = counts[f"nd{i}"]
-                else:
-                    t.margin = t.margin / 4
-            else:
-                # The sketch missed: keep the old bracket and widen the margin.
-                t.margin = min(0.5, t.margin * 4)
+        _check_proposals(clean, proposals, max_rows)
     raise RuntimeError("quantile brackets did not converge")
 
 
+def _check_proposals(clean: DataFrame, proposals: list, max_rows: int) -> None:
+    """Exact counts below and inside each proposed bracket; keep brackets that hold their rank."""
+    if not proposals:
+        return
+    exprs = []
+    for i, (t, lo, hi) in enumerate(proposals):
+        col = F.col(t.column)
+        exprs.append(F.count_if(col < F.lit(lo)).alias(f"below{i}"))
+        inside = (col >= F.lit(lo)) & (col <= F.lit(hi))
+        exprs.append(F.count_if(inside).alias(f"inside{i}"))
+        exprs.append(F.approx_count_distinct(F.when(inside, col)).alias(f"nd{i}"))
+    counts = clean.agg(*exprs).first()
+    for i, (t, lo, hi) in enumerate(proposals):
+        below, inside = counts[f"below{i}"], counts[f"inside{i}"]
+        if below <= t.rank < below + inside:
+            if inside < t.inside or counts[f"nd{i}"] <= max_rows // 2:
+                t.lo, t.hi, t.below, t.inside = lo, hi, below, inside
+                t.distinct = counts[f"nd{i}"]
+            else:
+                t.margin = t.margin / 4
+        else:
+            # The sketch missed: keep the old bracket and widen the margin.
+            t.margin = min(0.5, t.margin * 4)
+
+
 def _select_in_brackets(clean: DataFrame, targets: dict) -> None:
     """Rank the rows inside every bracket exactly and pick the wanted values."""
     todo = list(targets.values())

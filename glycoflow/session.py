@@ -8,7 +8,8 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "glycoflow",
-                  shuffle_partitions: int = 8, checkpoint_dir: str | None = None) -> SparkSession:
+                  shuffle_partitions: int = 8, checkpoint_dir: str | None = None,
+                  driver_memory: str | None = None) -> SparkSession:
     """Create (or reuse) a session with AQE, Arrow and a fixed time zone.
 
     On a cluster, leave ``master`` unset and size ``shuffle_partitions`` to
@@ -32,6 +33,8 @@ def build_session(master: str | None = None, app_name: str = "glycoflow",
     )
     if checkpoint_dir:
         builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     spark = builder.getOrCreate()
     ensure_checkpoint_dir(spark)
     return spark
