@@ -24,6 +24,8 @@ from glycoflow.functions.columns import clean_double
 DEFAULT_ACCURACY = 10000
 # Brackets holding at most this many rows are ranked exactly.
 MAX_BRACKET_ROWS = 2_000_000
+# Brackets holding this many rows in total are ranked on the driver after grouping.
+DRIVER_RANK_MAX_ROWS = 200_000
 
 
 @dataclass
@@ -141,7 +143,9 @@ def _check_proposals(clean: DataFrame, proposals: list, max_rows: int) -> None:
         exprs.append(F.count_if(col < F.lit(lo)).alias(f"below{i}"))
         inside = (col >= F.lit(lo)) & (col <= F.lit(hi))
         exprs.append(F.count_if(inside).alias(f"inside{i}"))
-        exprs.append(F.approx_count_distinct(F.when(inside, col)).alias(f"nd{i}"))
+        # Distinct values only matter while a bracket can still exceed the exact-ranking limit.
+        nd = F.approx_count_distinct(F.when(inside, col)) if t.inside > max_rows else F.lit(0).cast("long")
+        exprs.append(nd.alias(f"nd{i}"))
     counts = clean.agg(*exprs).first()
     for i, (t, lo, hi) in enumerate(proposals):
         below, inside = counts[f"below{i}"], counts[f"inside{i}"]
@@ -161,15 +165,27 @@ def _select_in_brackets(clean: DataFrame, targets: dict) -> None:
     todo = list(targets.values())
     if not todo:
         return
-    parts = []
-    for i, t in enumerate(todo):
-        col = F.col(t.column)
-        parts.append(clean.where(_in_bracket(col, t)).select(F.lit(i).alias("t"), col.alias("v")))
-    rows = parts[0]
-    for p in parts[1:]:
-        rows = rows.unionByName(p)
+    # One scan: each value is emitted once for every bracket that contains it.
+    hits = F.array(*[F.when(_in_bracket(F.col(t.column), t),
+                            F.struct(F.lit(i).alias("t"), F.col(t.column).alias("v")))
+                     for i, t in enumerate(todo)])
+    rows = (clean.select(F.explode(F.filter(hits, lambda x: x.isNotNull())).alias("h"))
+            .select("h.t", "h.v"))
     # Distinct values with their counts, then a running count per target.
     grouped = rows.groupBy("t", "v").count()
+    if sum(t.inside for t in todo) <= DRIVER_RANK_MAX_ROWS:
+        # Small brackets: their grouped values are few, so rank them on the driver.
+        by_target: dict[int, list] = {}
+        for r in grouped.collect():
+            by_target.setdefault(r["t"], []).append((r["v"], r["count"]))
+        for i, t in enumerate(todo):
+            want, upto = t.rank - t.below, 0
+            for v, c in sorted(by_target.get(i, [])):
+                upto += c
+                if want < upto:
+                    t.value = v
+                    break
+        return
     w = Window.partitionBy("t").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = grouped.withColumn("upto", F.sum("count").over(w))
     wanted = F.create_map(*[x for i, t in enumerate(todo) for x in (F.lit(i), F.lit(t.rank - t.below))])

@@ -77,14 +77,16 @@ def stratified_quotas(counts: dict, test_share: float) -> dict:
 
 
 def select_by_quota(df: DataFrame, salt: str, quotas: dict, stratum_col: str | None = None,
-                    out_col: str = "selected") -> DataFrame:
-    """Add ``out_col``: true for the first ``quotas[stratum]`` rows of each stratum in hash order."""
+                    out_col: str = "selected", total: int | None = None) -> DataFrame:
+    """Add ``out_col``: true for the first ``quotas[stratum]`` rows of each stratum in hash order.
+
+    ``total`` (the row count, when the caller already knows it) sizes the hash buckets.
+    """
     cols = df.columns
-    total = None
     s = F.col(stratum_col) if stratum_col else F.lit(0)
     base = df.withColumn("_h", row_hash(df, salt, cols))
-    counts = base.groupBy(s.alias("_s"), F.lit(0).alias("_x")).count().collect()
-    total = sum(r["count"] for r in counts)
+    if total is None:
+        total = base.count()
     bits = bucket_bits(total)
     base = base.withColumn("_b", _bucket(F.col("_h"), bits))
     bcounts = base.groupBy(s.alias("_s"), "_b").count()
@@ -118,7 +120,7 @@ def select_by_quota(df: DataFrame, salt: str, quotas: dict, stratum_col: str | N
     return rest.unionByName(edge)
 
 
-def hash_rank(df: DataFrame, salt: str, out_col: str = "rank") -> DataFrame:
+def hash_rank(df: DataFrame, salt: str, out_col: str = "rank", total: int | None = None) -> DataFrame:
     """Add a 0-based rank of every row in salted hash order, without a global sort.
 
     Bucket offsets come from a count per hash bucket; rows are ranked within
@@ -126,7 +128,8 @@ def hash_rank(df: DataFrame, salt: str, out_col: str = "rank") -> DataFrame:
     """
     cols = df.columns
     base = df.withColumn("_h", row_hash(df, salt, cols))
-    total = base.count()
+    if total is None:
+        total = base.count()
     bits = bucket_bits(total)
     base = base.withColumn("_b", _bucket(F.col("_h"), bits))
     bcounts = base.groupBy("_b").count()
@@ -151,7 +154,7 @@ def stratified_split(df: DataFrame, label_col: str, test_share: float = 0.2, see
     if ones:
         raise ValueError(f"stratum {ones[0]!r} of {label_col} has only one row; cannot stratify")
     quotas = stratified_quotas(counts, test_share)
-    out = select_by_quota(df, f"stratified-split:{seed}", quotas, label_col, "_train")
+    out = select_by_quota(df, f"stratified-split:{seed}", quotas, label_col, "_train", total=sum(counts.values()))
     return out.withColumn(split_col, F.when(F.col("_train"), "train").otherwise("test")).drop("_train")
 
 
@@ -160,7 +163,7 @@ def random_split_exact(df: DataFrame, share: float = 0.8, seed: int = 42, col: s
     """Unstratified split: int(share * m) rows get ``names[0]``, the rest ``names[1]``."""
     m = df.count()
     k = math.floor(Fraction(str(share)) * m)
-    out = select_by_quota(df, f"validation-split:{seed}", {None: k}, None, "_first")
+    out = select_by_quota(df, f"validation-split:{seed}", {None: k}, None, "_first", total=m)
     return out.withColumn(col, F.when(F.col("_first"), names[0]).otherwise(names[1])).drop("_first")
 
 
@@ -170,8 +173,8 @@ def batch_ids(df: DataFrame, batch_size: int, epoch: int, seed: int = 42) -> Dat
     A last batch of a single row joins the batch before it, because batch
     normalisation cannot train on one row.
     """
-    ranked = hash_rank(df, f"batches:{seed}:{epoch}", "_rank")
     n = df.count()
+    ranked = hash_rank(df, f"batches:{seed}:{epoch}", "_rank", total=n)
     full, rest = divmod(n, batch_size)
     n_batches = full + (1 if rest else 0)
     if rest == 1 and full >= 1:
