@@ -18,7 +18,7 @@ from pyspark.sql.types import (ArrayType, BooleanType, DoubleType, IntegerType,
 
 from glycoflow import config as C
 from glycoflow.functions.columns import clean_double
-from glycoflow.operators.quantiles import exact_quantiles
+from glycoflow.operators.quantiles import exact_quantiles, exact_quantiles_with
 
 EDGE_PROBS = [0.0, 0.25, 0.5, 0.75, 1.0]
 
@@ -196,7 +196,8 @@ def fit_fences(df: DataFrame, state: PreparationState | None = None) -> Preparat
 def fit_bins_and_moments(df: DataFrame, state: PreparationState) -> PreparationState:
     """Bin edges of capped weight and income, then means and population stds."""
     cap = capped(df, state)
-    edges = exact_quantiles(cap, list(C.BINNED), EDGE_PROBS)
+    moments = [x for c in C.SCALED_FEATURES for x in (F.avg(c).alias(f"m_{c}"), F.stddev_pop(c).alias(f"s_{c}"))]
+    edges, mom = exact_quantiles_with(cap, list(C.BINNED), EDGE_PROBS, moments)
     for c in C.BINNED:
         e = edges[c]["values"]
         if any(v is None for v in e):
@@ -204,8 +205,6 @@ def fit_bins_and_moments(df: DataFrame, state: PreparationState) -> PreparationS
         if any(e[i] >= e[i + 1] for i in range(len(e) - 1)):
             raise ValueError(f"bin edges of {c} are not unique: {e}")
         state.columns[c].edges = e
-    mom = cap.agg(*[x for c in C.SCALED_FEATURES for x in
-                    (F.avg(c).alias(f"m_{c}"), F.stddev_pop(c).alias(f"s_{c}"))]).first()
     for c in C.SCALED_FEATURES:
         state.columns[c].mean = mom[f"m_{c}"]
         state.columns[c].std = mom[f"s_{c}"]

@@ -66,13 +66,26 @@ def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float],
     with ``None`` quantiles when a column has no values. Only counts and a
     handful of values reach the driver.
     """
+    return exact_quantiles_with(df, columns, probs, [], accuracy, max_bracket_rows)[0]
+
+
+def exact_quantiles_with(df: DataFrame, columns: list[str], probs: list[float], extra: list,
+                         accuracy: int = DEFAULT_ACCURACY,
+                         max_bracket_rows: int = MAX_BRACKET_ROWS) -> tuple[dict[str, dict], dict]:
+    """``exact_quantiles`` plus further aggregates of ``df`` computed in its first pass.
+
+    ``extra`` holds aliased aggregate columns; their values come back as a dict.
+    """
     clean = df.select(*[clean_double(c).alias(c) for c in columns])
-    # One pass gives the counts and a first sketch bracket around every wanted position.
+    # One pass gives the counts, a first sketch bracket around every wanted position and the extras.
     margin = 3.0 / accuracy
     pcts = [q for p in probs for q in (max(0.0, p - margin), min(1.0, p + margin))]
-    first = clean.agg(*[F.count(c).alias(f"n{i}") for i, c in enumerate(columns)],
-                      *[F.percentile_approx(c, F.array(*[F.lit(q) for q in pcts]), accuracy).alias(f"a{i}")
-                        for i, c in enumerate(columns)]).first()
+    first = df.agg(*[F.count(clean_double(c)).alias(f"n{i}") for i, c in enumerate(columns)],
+                   *[F.percentile_approx(clean_double(c), F.array(*[F.lit(q) for q in pcts]), accuracy)
+                     .alias(f"a{i}") for i, c in enumerate(columns)],
+                   *extra).first()
+    extras = {k: v for k, v in first.asDict().items()
+              if not (k[:1] in ("n", "a") and k[1:].isdigit())}
     counts = {c: first[f"n{i}"] for i, c in enumerate(columns)}
 
     targets: dict[tuple[str, int], _Target] = {}
@@ -103,7 +116,7 @@ def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float],
             v0, v1 = targets[(c, r0)].value, targets[(c, r1)].value
             values.append(v0 if frac == 0 or v0 == v1 else v0 + (v1 - v0) * frac)
         out[c] = {"n": n, "values": values}
-    return out
+    return out, extras
 
 
 def _refine(clean: DataFrame, targets: dict, accuracy: int, max_rows: int) -> None:
