@@ -13,6 +13,7 @@ def test_profiles_files_and_reports_errors(spark):
     os.makedirs(f"{root}/a/b")
     pd.DataFrame({"x": [1.0, 2.0, 3.0], "label": [0, 1, 1]}).to_csv(f"{root}/a/diab_one.csv", index=False)
     pd.DataFrame({"x": [4.0, None], "label": [1, 0]}).to_parquet(f"{root}/a/b/diab_two.parquet")
+    # A deliberately corrupt file, made up for the test.
     with open(f"{root}/a/diab_bad.parquet", "wb") as fh:
         fh.write(b"made up for the test: not a parquet file")
     with open(f"{root}/a/readme.txt", "w") as fh:
