@@ -100,7 +100,10 @@ def exact_quantiles_with(df: DataFrame, columns: list[str], probs: list[float],
                     t = targets[(c, r)] = _Target(c, r, None, None, 0, n, margin)
                     approx = first[f"a{i}"]
                     proposals.append((t, approx[2 * j], approx[2 * j + 1]))
-    _check_proposals(clean, proposals, max_bracket_rows)
+    # The sketch's rank error is at most n/accuracy, so a bracket of half-width ``margin`` around
+    # the wanted share holds about 2*margin*n + 2*n/accuracy rows.
+    bound = sum(int((2 * margin + 2.0 / accuracy) * counts[t.column]) + 2 for t, _, _ in proposals)
+    _check_proposals(clean, proposals, max_bracket_rows, collect_bound=bound)
     _refine(clean, targets, accuracy, max_bracket_rows)
     _select_in_brackets(clean, targets)
 
@@ -123,8 +126,8 @@ def _refine(clean: DataFrame, targets: dict, accuracy: int, max_rows: int) -> No
     """Narrow every bracket until it holds at most ``max_rows`` rows."""
     for _ in range(64):
         # Exact ranking groups equal values, so a bracket of few distinct values is small enough.
-        open_targets = [t for t in targets.values()
-                        if t.inside > max_rows and (t.distinct is None or t.distinct > max_rows // 2)]
+        open_targets = [t for t in targets.values() if t.value is None
+                        and t.inside > max_rows and (t.distinct is None or t.distinct > max_rows // 2)]
         if not open_targets:
             return
         # Pass 1: approximate values at the bracket's relative ranks.
@@ -146,10 +149,17 @@ def _refine(clean: DataFrame, targets: dict, accuracy: int, max_rows: int) -> No
     raise RuntimeError("quantile brackets did not converge")
 
 
-def _check_proposals(clean: DataFrame, proposals: list, max_rows: int) -> None:
-    """Exact counts below and inside each proposed bracket; keep brackets that hold their rank."""
+def _check_proposals(clean: DataFrame, proposals: list, max_rows: int, collect_bound: int = 0) -> None:
+    """Exact counts below and inside each proposed bracket; keep brackets that hold their rank.
+
+    When ``collect_bound`` (an upper bound on the rows of all brackets together,
+    from the sketch's error guarantee) is at most ``DRIVER_RANK_MAX_ROWS``, the
+    bracket values are gathered in the same pass and the wanted value is picked
+    at once, saving the separate ranking pass.
+    """
     if not proposals:
         return
+    gather = 0 < collect_bound <= DRIVER_RANK_MAX_ROWS
     exprs = []
     for i, (t, lo, hi) in enumerate(proposals):
         col = F.col(t.column)
@@ -159,9 +169,16 @@ def _check_proposals(clean: DataFrame, proposals: list, max_rows: int) -> None:
         # Distinct values only matter while a bracket can still exceed the exact-ranking limit.
         nd = F.approx_count_distinct(F.when(inside, col)) if t.inside > max_rows else F.lit(0).cast("long")
         exprs.append(nd.alias(f"nd{i}"))
+        if gather:
+            exprs.append(F.collect_list(F.when(inside, col)).alias(f"vals{i}"))
     counts = clean.agg(*exprs).first()
     for i, (t, lo, hi) in enumerate(proposals):
         below, inside = counts[f"below{i}"], counts[f"inside{i}"]
+        if gather and below <= t.rank < below + inside:
+            vals = sorted(counts[f"vals{i}"])
+            t.value = vals[t.rank - below]
+            t.lo, t.hi, t.below, t.inside, t.distinct = lo, hi, below, inside, 0
+            continue
         if below <= t.rank < below + inside:
             if inside < t.inside or counts[f"nd{i}"] <= max_rows // 2:
                 t.lo, t.hi, t.below, t.inside = lo, hi, below, inside
@@ -175,7 +192,7 @@ def _check_proposals(clean: DataFrame, proposals: list, max_rows: int) -> None:
 
 def _select_in_brackets(clean: DataFrame, targets: dict) -> None:
     """Rank the rows inside every bracket exactly and pick the wanted values."""
-    todo = list(targets.values())
+    todo = [t for t in targets.values() if t.value is None]
     if not todo:
         return
     # One scan: each value is emitted once for every bracket that contains it.

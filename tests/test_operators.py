@@ -105,7 +105,10 @@ def test_pairwise_complete_correlation(spark):
     assert got[("a", "b")] is None and got[("a", "a")] is None
 
 
-def test_exact_quantiles_refinement_matches_numpy(spark):
+@pytest.mark.parametrize("gather_limit", [200_000, 0])
+def test_exact_quantiles_refinement_matches_numpy(spark, monkeypatch, gather_limit):
+    from glycoflow.operators import quantiles as Q
+    monkeypatch.setattr(Q, "DRIVER_RANK_MAX_ROWS", gather_limit)
     rng = np.random.default_rng(5)
     vals = np.round(rng.lognormal(3, 1, 20000), 1)
     vals[:3000] = 42.0
