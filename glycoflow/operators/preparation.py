@@ -160,8 +160,8 @@ def prepare(df: DataFrame, state: PreparationState, keep: list[str] | None = Non
 
 # -- fitting ----------------------------------------------------------------
 
-def fit_fences(df: DataFrame, state: PreparationState | None = None) -> PreparationState:
-    """Quartiles, fences and the over-1% clip decision for each raw feature."""
+def fit_quartiles(df: DataFrame, state: PreparationState | None = None) -> PreparationState:
+    """Quartiles and Tukey fences of each raw feature (no clip decision yet)."""
     state = state or PreparationState()
     q = exact_quantiles(df, list(C.RAW_FEATURES), [0.25, 0.75])
     for i, c in enumerate(C.RAW_FEATURES):
@@ -172,48 +172,101 @@ def fit_fences(df: DataFrame, state: PreparationState | None = None) -> Preparat
             iqr = q3 - q1
             s.lower = q1 - C.FENCE_K * iqr
             s.upper = q3 + C.FENCE_K * iqr
+    state.columns.setdefault(C.EXERCISE_LEVEL, ColumnState(C.EXERCISE_LEVEL, len(C.RAW_FEATURES) + 1))
+    return state
+
+
+def _outlier_exprs(state: PreparationState) -> list:
     exprs = [F.count(F.lit(1)).alias("total_rows")]
-    clean = cleaned(df)
     for c in C.RAW_FEATURES:
         s = state.columns[c]
         if s.lower is None:
-            exprs.append(F.lit(0).cast("long").alias(c))
+            exprs.append(F.lit(0).cast("long").alias(f"out_{c}"))
         else:
             col = F.col(c)
-            exprs.append(F.count_if((col < F.lit(s.lower)) | (col > F.lit(s.upper))).alias(c))
-    counts = clean.agg(*exprs).first()
+            exprs.append(F.count_if((col < F.lit(s.lower)) | (col > F.lit(s.upper))).alias(f"out_{c}"))
+    return exprs
+
+
+def _decide(state: PreparationState, counts) -> None:
     total = counts["total_rows"]
     for c in C.RAW_FEATURES:
         s = state.columns[c]
-        s.outliers, s.total_rows = counts[c], total
+        s.outliers, s.total_rows = counts[f"out_{c}"], total
         pct = 100.0 * s.outliers / total if total else 0.0
         s.capped = pct > C.CAP_THRESHOLD_PCT
-    state.columns.setdefault(C.EXERCISE_LEVEL,
-                             ColumnState(C.EXERCISE_LEVEL, len(C.RAW_FEATURES) + 1))
+
+
+def fit_fences(df: DataFrame, state: PreparationState | None = None) -> PreparationState:
+    """Quartiles, fences and the over-1% clip decision for each raw feature."""
+    state = fit_quartiles(df, state)
+    _decide(state, cleaned(df).agg(*_outlier_exprs(state)).first())
     return state
 
 
-def fit_bins_and_moments(df: DataFrame, state: PreparationState) -> PreparationState:
-    """Bin edges of capped weight and income, then means and population stds."""
-    cap = capped(df, state)
-    moments = [x for c in C.SCALED_FEATURES for x in (F.avg(c).alias(f"m_{c}"), F.stddev_pop(c).alias(f"s_{c}"))]
-    edges, mom = exact_quantiles_with(cap, list(C.BINNED), EDGE_PROBS, moments)
+def _set_edges_and_moments(state: PreparationState, edges: dict, moments: dict, pick) -> None:
     for c in C.BINNED:
-        e = edges[c]["values"]
+        e = edges[pick(c)]["values"]
         if any(v is None for v in e):
             raise ValueError(f"cannot bin {c}: no values")
         if any(e[i] >= e[i + 1] for i in range(len(e) - 1)):
             raise ValueError(f"bin edges of {c} are not unique: {e}")
         state.columns[c].edges = e
     for c in C.SCALED_FEATURES:
-        state.columns[c].mean = mom[f"m_{c}"]
-        state.columns[c].std = mom[f"s_{c}"]
+        state.columns[c].mean = moments[f"m_{pick(c)}"]
+        state.columns[c].std = moments[f"s_{pick(c)}"]
+
+
+def fit_bins_and_moments(df: DataFrame, state: PreparationState) -> PreparationState:
+    """Bin edges of capped weight and income, then means and population stds."""
+    cap = capped(df, state)
+    moments = [x for c in C.SCALED_FEATURES for x in (F.avg(c).alias(f"m_{c}"), F.stddev_pop(c).alias(f"s_{c}"))]
+    edges, mom = exact_quantiles_with(cap, list(C.BINNED), EDGE_PROBS, moments)
+    _set_edges_and_moments(state, edges, mom, lambda c: c)
     return state
 
 
+def _variants(df: DataFrame, state: PreparationState) -> DataFrame:
+    """Each feature both as cleaned and as clipped to its fences, and the four products."""
+    clean = cleaned(df)
+    cols = {}
+    for c in C.RAW_FEATURES:
+        s = state.columns[c]
+        cols[c] = F.col(c)
+        clip = ColumnState(c, s.position, lower=s.lower, upper=s.upper, capped=s.lower is not None)
+        cols[f"{c}__cap"] = cap_expr(F.col(c), clip)
+    a, b = C.INTERACTION
+    for sa in ("", "__cap"):
+        for sb in ("", "__cap"):
+            cols[f"{C.EXERCISE_LEVEL}{sa}{sb}"] = cols[f"{a}{sa}"] * cols[f"{b}{sb}"]
+    return clean.select(*[v.alias(k) for k, v in cols.items()])
+
+
 def fit_preparation(df: DataFrame) -> PreparationState:
-    """Fit the whole recipe on ``df`` (every row counts, repeats included)."""
-    return fit_bins_and_moments(df, fit_fences(df))
+    """Fit the whole recipe on ``df`` (every row counts, repeats included).
+
+    After the quartiles, one pass counts outliers and, for both the clipped
+    and the unclipped version of each column, sketches the bin edges and
+    sums the moments; the version the clip decision picks is then used.
+    That saves a pass over the data compared with deciding first.
+    """
+    state = fit_quartiles(df)
+    var = _variants(df, state)
+    a, b = C.INTERACTION
+    names = [c for c in var.columns]
+    moments = [x for c in names for x in (F.avg(c).alias(f"m_{c}"), F.stddev_pop(c).alias(f"s_{c}"))]
+    binned_cols = [v for c in C.BINNED for v in (c, f"{c}__cap")]
+    edges, extra = exact_quantiles_with(var, binned_cols, EDGE_PROBS, moments + _outlier_exprs(state))
+    _decide(state, extra)
+
+    def pick(c: str) -> str:
+        if c == C.EXERCISE_LEVEL:
+            return (C.EXERCISE_LEVEL + ("__cap" if state.columns[a].capped else "")
+                    + ("__cap" if state.columns[b].capped else ""))
+        return f"{c}__cap" if state.columns[c].capped else c
+
+    _set_edges_and_moments(state, edges, extra, pick)
+    return state
 
 
 def outlier_report(spark: SparkSession, state: PreparationState) -> DataFrame:
