@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import os
+import re
+import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -44,14 +48,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder named by ``spark.checkpoint.dir``.
 
     The folder must be on storage every executor sees. It is read from the
-    session; a missing setting is an error, because a machine-local default
-    would not survive the loss of an executor.
+    session. Without the setting, a local session gets a temporary folder;
+    on a cluster that is an error, because a machine-local folder would not
+    survive the loss of an executor.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+    if not configured and re.fullmatch(r"local(\[[^]]*\])?", sc.master):
+        configured = tempfile.mkdtemp(prefix="glycoflow-")
     if not configured:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder on shared storage"
@@ -73,7 +80,7 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{work_root(spark)}/{job}/{uuid.uuid4().hex}"
 
 
-_SHIPPED: set[int] = set()
+_SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -82,12 +89,8 @@ def ship_package(spark: SparkSession) -> None:
     Jobs that run NumPy inside tasks need the package on the executors; the
     package is zipped on the driver and distributed with ``addPyFile``.
     """
-    import os
-    import tempfile
-    import zipfile
-
     sc = spark.sparkContext
-    key = id(sc._jsc)
+    key = sc.applicationId
     if key in _SHIPPED:
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
