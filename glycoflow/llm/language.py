@@ -25,6 +25,7 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from glycoflow.llm import ragged
 from glycoflow.llm.pieces import MODEL_FILE, SPACE_MARK, model_bytes
 from glycoflow.session import ship_package
 
@@ -200,27 +201,30 @@ def identify(text: Column, languages: list[str], log_p: np.ndarray, model: bytes
     """Struct of ``lang`` and ``score`` (0 to 1) for a text column.
 
     The score is the winner's probability if all languages are equally
-    likely, from the mean over the words, so that it doesn't saturate on long
-    texts. A null text or one without letters gives ``und`` with score 0, as
+    likely, with the sum over the words divided by the root of their number,
+    so that it doesn't saturate on long texts. A null text or one without letters gives ``und`` with score 0, as
     does everything if no language was learned.
     """
     @F.arrow_udf("struct<lang: string, score: double>")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        pieces = vocabulary(model)
         for column in batches:
-            found = [LETTERS.findall(t.lower()) if t else [] for t in column.to_pylist()]
-            counts = np.fromiter(map(len, found), np.int64, len(found))
-            coded = pc.dictionary_encode(pa.array([w for ws in found for w in ws], pa.string()))
-            langs, sure = np.full(len(found), UNKNOWN, object), np.zeros(len(found))
-            filled = np.flatnonzero(counts)
-            if len(filled) and languages:
-                words = coded.dictionary.to_pylist()
-                each = np.concatenate([Segmentations(some, pieces).scores(log_p) for _, some in _in_parts(words)])
-                each = each[coded.indices.to_numpy()]
-                starts = (np.cumsum(counts) - counts)[filled]
-                sums = np.add.reduceat(each, starts) / np.sqrt(counts[filled])[:, None]
-                odds = np.exp(sums - sums.max(1, keepdims=True))
-                langs[filled] = np.array(languages, object)[sums.argmax(1)]
-                sure[filled] = 1 / odds.sum(1)
-            yield pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(sure)], ["lang", "score"])
+            parts = [score_texts(part) for part in ragged.slices(column)]
+            yield pa.concat_arrays(parts) if parts else score_texts(column)
+
+    def score_texts(column: pa.Array) -> pa.Array:
+        found = [LETTERS.findall(t.lower()) if t else [] for t in column.to_pylist()]
+        counts = np.fromiter(map(len, found), np.int64, len(found))
+        coded = pc.dictionary_encode(pa.array([w for ws in found for w in ws], pa.string()))
+        langs, sure = np.full(len(found), UNKNOWN, object), np.zeros(len(found))
+        filled = np.flatnonzero(counts)
+        if len(filled) and languages:
+            words, pieces = coded.dictionary.to_pylist(), vocabulary(model)
+            each = np.concatenate([Segmentations(some, pieces).scores(log_p) for _, some in _in_parts(words)])
+            starts = (np.cumsum(counts) - counts)[filled]
+            sums = np.add.reduceat(each[coded.indices.to_numpy()], starts) / np.sqrt(counts[filled])[:, None]
+            odds = np.exp(sums - sums.max(1, keepdims=True))
+            langs[filled] = np.array(languages, object)[sums.argmax(1)]
+            sure[filled] = 1 / odds.sum(1)
+        return pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(sure)], ["lang", "score"])
+
     return score(text)

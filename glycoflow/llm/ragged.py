@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 SPACE = 0x20
 
 
-def slices(column: pa.Array, max_bytes: int = 16 << 20) -> Iterator[pa.Array]:
+def slices(column: pa.Array, max_bytes: int = 8 << 20) -> Iterator[pa.Array]:
     """Cut a string column into runs of at most ``max_bytes`` (one longer text stays whole)."""
     _, offsets = text_bytes(column)
     start = 0

@@ -2,7 +2,7 @@
 
 Documents are encoded, closed with an end id, and packed in order of their id
 into rows of ``length`` tokens: an Arrow IPC file holds fixed-size lists of
-ids and of mask values (1 token, 0 padding), uncompressed, so a training
+ids and of mask bits (true for tokens, false for padding), uncompressed, so a training
 reader maps the file and gets row ``i`` without copying or parsing. Beside
 each file a small Arrow file lists its documents, where each begins and its
 number of ids.
@@ -33,15 +33,33 @@ from glycoflow.session import ship_package
 TOKENIZER_FILE = "byte_bpe_50k.json"
 LENGTH = 2048
 ROWS_PER_BATCH = 512
+# Words whose ids a Python worker keeps from batch to batch.
+WORDS_KEPT = 300_000
 # Byte-level vocabularies write a byte that is no visible Latin-1 character as U+0100 and up, in order.
 BYTE_SIGNS = {b: 0x100 + i for i, b in enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD])}
 
 
+class ByteLevel:
+    """A byte-level tokenizer that keeps the ids of recent plain words."""
+
+    def __init__(self, model: str) -> None:
+        self.tokenizer = Tokenizer.from_str(model)
+        self.tokenizer.encode_special_tokens = True
+        self.merge = self.tokenizer.model.tokenize
+        self.plain_word = lru_cache(maxsize=WORDS_KEPT)(self._plain_word)
+
+    def _plain_word(self, word: bytes) -> tuple[int, ...]:
+        """Ids of an optional space and letters, which always form one unit of the vocabulary's split rule."""
+        signs = word.decode().replace(" ", "Ġ") if word.isascii() else word.decode("latin-1").translate(BYTE_SIGNS)
+        return tuple([t.id for t in self.merge(signs)])
+
+    def encode(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+
 @lru_cache(maxsize=2)
-def _tokenizer(model: str) -> Tokenizer:
-    tokenizer = Tokenizer.from_str(model)
-    tokenizer.encode_special_tokens = True
-    return tokenizer
+def _tokenizer(model: str) -> ByteLevel:
+    return ByteLevel(model)
 
 
 def _letters(flat: np.ndarray) -> np.ndarray:
@@ -55,25 +73,16 @@ def _letters(flat: np.ndarray) -> np.ndarray:
 
 
 def _encode_words(model: str, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Ids of each word and their offsets.
-
-    A space and plain letters always form one unit of the vocabulary's split
-    rule, so such words go straight to the merge model; others take the full path.
-    """
+    """Ids of each word and their offsets; plain words go straight to the merge model."""
     tokenizer, flat, offsets = _tokenizer(model), *ragged.parts(words)
     plain = _letters(flat)
     plain[offsets[:-1]] |= flat[offsets[:-1]] == ragged.SPACE
     plain = np.logical_and.reduceat(plain, offsets[:-1]) & (np.diff(offsets) > 1)
-    names, tokenize = words.to_pylist(), tokenizer.model.tokenize
-    ids: list[list[int]] = [[]] * len(names)
-    for i in np.flatnonzero(plain).tolist():
-        name = names[i]
-        ids[i] = [t.id for t in tokenize(name.decode().replace(" ", "Ġ") if name.isascii()
-                                         else name.decode("latin-1").translate(BYTE_SIGNS))]
+    names = words.to_pylist()
+    ids = [tokenizer.plain_word(name) if easy else () for name, easy in zip(names, plain.tolist())]
     others = np.flatnonzero(~plain).tolist()
-    for i, found in zip(others, tokenizer.encode_batch_fast([names[i].decode() for i in others],
-                                                            add_special_tokens=False)):
-        ids[i] = found.ids
+    for i, found in zip(others, tokenizer.encode([names[i].decode() for i in others])):
+        ids[i] = found
     starts = np.concatenate(([0], np.cumsum(np.fromiter(map(len, ids), np.int64, len(ids)))))
     return np.fromiter(chain.from_iterable(ids), np.uint32, int(starts[-1])), starts
 
@@ -120,7 +129,7 @@ def _rows(ids: np.ndarray, length: int, kind: pa.DataType) -> pa.RecordBatch:
     n = -(-len(ids) // length)
     full = np.zeros(n * length, kind.to_pandas_dtype())
     full[: len(ids)] = ids
-    mask = (np.arange(n * length) < len(ids)).astype(np.uint8)
+    mask = np.arange(n * length) < len(ids)
     return pa.record_batch({"ids": pa.FixedSizeListArray.from_arrays(pa.array(full, kind), length),
                             "mask": pa.FixedSizeListArray.from_arrays(pa.array(mask), length)})
 
@@ -184,7 +193,7 @@ def write_sequences(df: DataFrame, folder: str, id_col: str = "doc_id", text: st
 
 def _with_position(column: pa.Array) -> Iterator[tuple[int, pa.Array]]:
     at = 0
-    for part in ragged.slices(column):
+    for part in ragged.slices(column, 16 << 20):
         yield at, part
         at += len(part)
 

@@ -47,8 +47,8 @@ def sketch_texts(column: pa.Array, fraction: float = FRACTION, shingle: int = SH
     owner = np.repeat(np.arange(len(counts)), counts)
     value = np.zeros(len(hashes), np.uint64)
     for k in range(shingle):
-        ahead = np.zeros(len(hashes), np.uint64)
-        ahead[: len(hashes) - k] = np.where(owner[k:] == owner[: len(hashes) - k], hashes[k:], np.uint64(0))
+        ahead, n = np.zeros(len(hashes), np.uint64), max(len(hashes) - k, 0)
+        ahead[:n] = np.where(owner[k:] == owner[:n], hashes[k:], np.uint64(0))
         value = value * MULTIPLIER + ahead
     value = _mixed(value)
     place = np.arange(len(hashes)) - at[owner]
