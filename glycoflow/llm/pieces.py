@@ -257,5 +257,18 @@ def encode_and_decode(df: DataFrame, text: str = "text", model_path: str | None
     """
     ship_package(df.sparkSession)
     model = model_bytes(model_path)
-    return (df.withColumn(ids, encoder(F.col(text), model))
-            .withColumn(decoded, decoder(F.col(ids), model)))
+
+    @F.arrow_udf("struct<ids: array<int>, decoded: string>")
+    def code(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        known = tables(model)
+        for column in batches:
+            parts = []
+            for part in ragged.slices(column, 4 << 20):
+                found = encode_texts(known, part)
+                parts.append(pa.StructArray.from_arrays([ragged.list_array(*found, pa.int32()),
+                                                         decode_ids(known, *found).cast(pa.string())], ["ids", "decoded"]))
+            yield pa.concat_arrays(parts) if parts else pa.array([], parts_type)
+
+    parts_type = pa.struct([("ids", pa.list_(pa.int32())), ("decoded", pa.string())])
+    coded = df.withColumn("_coded", code(F.col(text)))
+    return coded.withColumn(ids, F.col("_coded.ids")).withColumn(decoded, F.col("_coded.decoded")).drop("_coded")
