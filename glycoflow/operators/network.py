@@ -127,7 +127,8 @@ def train_step_grads(x, y, params, activation, dropout, rng):
         z = params[f"bn{k}.weight"] * xhat + params[f"bn{k}.bias"]
         act = activate(z, activation)
         if dropout > 0:
-            keep = (rng.random(act.shape) >= dropout) / (1.0 - dropout)
+            # At a rate of 1 everything is dropped and there is nothing to scale up.
+            keep = (rng.random(act.shape) >= dropout) / (1.0 - dropout if dropout < 1 else 1.0)
         else:
             keep = None
         out = act * keep if keep is not None else act

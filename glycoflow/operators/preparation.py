@@ -217,6 +217,14 @@ def _set_edges_and_moments(state: PreparationState, edges: dict, moments: dict,
         state.columns[c].std = moments[f"s_{pick(c)}"]
 
 
+def fit_moments(df: DataFrame, state: PreparationState) -> PreparationState:
+    """Means and population stds of the capped features; needs no bin edges, so tied quartiles don't matter."""
+    found = capped(df, state).agg(*[F.struct(F.avg(c), F.stddev_pop(c)).alias(c) for c in C.SCALED_FEATURES]).first()
+    for c in C.SCALED_FEATURES:
+        state.columns[c].mean, state.columns[c].std = found[c]
+    return state
+
+
 def fit_bins_and_moments(df: DataFrame, state: PreparationState) -> PreparationState:
     """Bin edges of capped weight and income, then means and population stds."""
     cap = capped(df, state)

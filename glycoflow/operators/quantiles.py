@@ -4,17 +4,16 @@ Exact quantiles follow the linear rule: the value at position (n-1)*p of the
 ascending non-missing values, interpolated between the two neighbours.
 
 Spark's ``percentile`` is exact but merges a map of every distinct value in
-one task. Here each wanted rank is first bracketed with ``percentile_approx``
-(a mergeable sketch, partial aggregation per partition), the bracket is
-checked with exact counts, and the few rows inside the bracket are ranked
-exactly. Brackets that are still large are narrowed again; brackets that
-miss their rank are widened. Every pass is a map-side-combined aggregate.
+one task. Here the steps are the same at every size: a mergeable sketch
+brackets each wanted position, one pass counts the rows below each bracket,
+and the distinct values inside are counted, dealt into equal intervals and
+ranked only in the interval that holds the position. The driver gets counts
+and the wanted values.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,211 +21,90 @@ from pyspark.sql import functions as F
 from glycoflow.functions.columns import clean_double
 
 DEFAULT_ACCURACY = 10000
-# Brackets holding at most this many rows are ranked exactly.
-MAX_BRACKET_ROWS = 2_000_000
-# Brackets holding this many rows in total are ranked on the driver after grouping.
-DRIVER_RANK_MAX_ROWS = 200_000
-
-
-@dataclass
-class _Target:
-    column: str
-    rank: int           # 0-based rank wanted among the non-missing values
-    lo: float | None    # bracket bounds; None means unbounded
-    hi: float | None
-    below: int          # rows strictly below lo
-    inside: int         # rows within [lo, hi]
-    margin: float       # bracket half-width, as a share of the bracket's rows
-    value: float | None = None
-    distinct: int | None = None  # estimated distinct values inside the bracket
-
-
-def _in_bracket(col, t: _Target):
-    cond = col.isNotNull()
-    if t.lo is not None:
-        cond = cond & (col >= F.lit(t.lo))
-    if t.hi is not None:
-        cond = cond & (col <= F.lit(t.hi))
-    return cond
-
-
-def _positions(n: int, p: float) -> tuple[int, int, float]:
-    pos = (n - 1) * p
-    r0 = int(math.floor(pos))
-    r1 = min(r0 + 1, n - 1)
-    return r0, r1, pos - r0
+# Intervals that a bracket is cut into before ranking.
+INTERVALS = 1024
 
 
 def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float],
-                    accuracy: int = DEFAULT_ACCURACY,
-                    max_bracket_rows: int = MAX_BRACKET_ROWS) -> dict[str, dict]:
+                    accuracy: int = DEFAULT_ACCURACY) -> dict[str, dict]:
     """Exact linear-interpolated quantiles of several columns at once.
 
     NaN counts as missing. Returns ``{column: {"n": n, "values": [q per p]}}``
-    with ``None`` quantiles when a column has no values. Only counts and a
-    handful of values reach the driver.
+    with ``None`` quantiles when a column has no values.
     """
-    return exact_quantiles_with(df, columns, probs, [], accuracy, max_bracket_rows)[0]
+    return exact_quantiles_with(df, columns, probs, [], accuracy)[0]
 
 
 def exact_quantiles_with(df: DataFrame, columns: list[str], probs: list[float], extra: list,
-                         accuracy: int = DEFAULT_ACCURACY,
-                         max_bracket_rows: int = MAX_BRACKET_ROWS) -> tuple[dict[str, dict], dict]:
+                         accuracy: int = DEFAULT_ACCURACY) -> tuple[dict[str, dict], dict]:
     """``exact_quantiles`` plus further aggregates of ``df`` computed in its first pass.
 
     ``extra`` holds aliased aggregate columns; their values come back as a dict.
     """
     clean = df.select(*[clean_double(c).alias(c) for c in columns])
-    # One pass gives the counts, a first sketch bracket around every wanted position and the extras.
+    # The sketch's rank error is at most n/accuracy, so three times that on either side holds the position.
     margin = 3.0 / accuracy
-    pcts = [q for p in probs for q in (max(0.0, p - margin), min(1.0, p + margin))]
-    first = df.agg(*[F.count(clean_double(c)).alias(f"n{i}") for i, c in enumerate(columns)],
-                   *[F.percentile_approx(clean_double(c), F.array(*[F.lit(q) for q in pcts]), accuracy)
-                     .alias(f"a{i}") for i, c in enumerate(columns)],
-                   *extra).first()
-    extras = {k: v for k, v in first.asDict().items()
-              if not (k[:1] in ("n", "a") and k[1:].isdigit())}
-    counts = {c: first[f"n{i}"] for i, c in enumerate(columns)}
-
-    targets: dict[tuple[str, int], _Target] = {}
-    proposals = []
-    for i, c in enumerate(columns):
-        n = counts[c]
-        for j, p in enumerate(probs):
-            if n == 0:
-                continue
-            for r in _positions(n, p)[:2]:
-                if (c, r) not in targets:
-                    t = targets[(c, r)] = _Target(c, r, None, None, 0, n, margin)
-                    approx = first[f"a{i}"]
-                    proposals.append((t, approx[2 * j], approx[2 * j + 1]))
-    # The sketch's rank error is at most n/accuracy, so a bracket of half-width ``margin`` around
-    # the wanted share holds about 2*margin*n + 2*n/accuracy rows.
-    bound = sum(int((2 * margin + 2.0 / accuracy) * counts[t.column]) + 2 for t, _, _ in proposals)
-    _check_proposals(clean, proposals, max_bracket_rows, collect_bound=bound)
-    _refine(clean, targets, accuracy, max_bracket_rows)
-    _select_in_brackets(clean, targets)
-
-    out = {}
-    for c in columns:
-        n = counts[c]
-        values = []
-        for p in probs:
-            if n == 0:
-                values.append(None)
-                continue
-            r0, r1, frac = _positions(n, p)
-            v0, v1 = targets[(c, r0)].value, targets[(c, r1)].value
-            values.append(v0 if frac == 0 or v0 == v1 else v0 + (v1 - v0) * frac)
-        out[c] = {"n": n, "values": values}
-    return out, extras
-
-
-def _refine(clean: DataFrame, targets: dict, accuracy: int, max_rows: int) -> None:
-    """Narrow every bracket until it holds at most ``max_rows`` rows."""
-    for _ in range(64):
-        # Exact ranking groups equal values, so a bracket of few distinct values is small enough.
-        open_targets = [t for t in targets.values() if t.value is None
-                        and t.inside > max_rows and (t.distinct is None or t.distinct > max_rows // 2)]
-        if not open_targets:
-            return
-        # Pass 1: approximate values at the bracket's relative ranks.
-        exprs = []
-        for i, t in enumerate(open_targets):
-            col = F.col(t.column)
-            rel = (t.rank - t.below + 0.5) / t.inside
-            qs = [max(0.0, rel - t.margin), min(1.0, rel + t.margin)]
-            exprs.append(
-                F.percentile_approx(F.when(_in_bracket(col, t), col), F.array(*[F.lit(q) for q in qs]),
-                                    accuracy).alias(f"b{i}")
-            )
-        approx = clean.agg(*exprs).first()
-        proposals = []
-        for i, t in enumerate(open_targets):
-            lo, hi = approx[f"b{i}"]
-            proposals.append((t, lo, hi))
-        _check_proposals(clean, proposals, max_rows)
-    raise RuntimeError("quantile brackets did not converge")
-
-
-def _check_proposals(clean: DataFrame, proposals: list, max_rows: int, collect_bound: int = 0) -> None:
-    """Exact counts below and inside each proposed bracket; keep brackets that hold their rank.
-
-    When ``collect_bound`` (an upper bound on the rows of all brackets together,
-    from the sketch's error guarantee) is at most ``DRIVER_RANK_MAX_ROWS``, the
-    bracket values are gathered in the same pass and the wanted value is picked
-    at once, saving the separate ranking pass.
-    """
-    if not proposals:
-        return
-    gather = 0 < collect_bound <= DRIVER_RANK_MAX_ROWS
-    exprs = []
-    for i, (t, lo, hi) in enumerate(proposals):
-        col = F.col(t.column)
-        exprs.append(F.count_if(col < F.lit(lo)).alias(f"below{i}"))
-        inside = (col >= F.lit(lo)) & (col <= F.lit(hi))
-        exprs.append(F.count_if(inside).alias(f"inside{i}"))
-        # Distinct values only matter while a bracket can still exceed the exact-ranking limit.
-        nd = F.approx_count_distinct(F.when(inside, col)) if t.inside > max_rows else F.lit(0).cast("long")
-        exprs.append(nd.alias(f"nd{i}"))
-        if gather:
-            exprs.append(F.collect_list(F.when(inside, col)).alias(f"vals{i}"))
-    counts = clean.agg(*exprs).first()
-    for i, (t, lo, hi) in enumerate(proposals):
-        below, inside = counts[f"below{i}"], counts[f"inside{i}"]
-        if gather and below <= t.rank < below + inside:
-            vals = sorted(counts[f"vals{i}"])
-            t.value = vals[t.rank - below]
-            t.lo, t.hi, t.below, t.inside, t.distinct = lo, hi, below, inside, 0
-            continue
-        if below <= t.rank < below + inside:
-            if inside < t.inside or counts[f"nd{i}"] <= max_rows // 2:
-                t.lo, t.hi, t.below, t.inside = lo, hi, below, inside
-                t.distinct = counts[f"nd{i}"]
-            else:
-                t.margin = t.margin / 4
-        else:
-            # The sketch missed: keep the old bracket and widen the margin.
-            t.margin = min(0.5, t.margin * 4)
-
-
-def _select_in_brackets(clean: DataFrame, targets: dict) -> None:
-    """Rank the rows inside every bracket exactly and pick the wanted values."""
-    todo = [t for t in targets.values() if t.value is None]
-    if not todo:
-        return
-    # One scan: each value is emitted once for every bracket that contains it.
-    hits = F.array(*[F.when(_in_bracket(F.col(t.column), t),
-                            F.struct(F.lit(i).alias("t"), F.col(t.column).alias("v")))
-                     for i, t in enumerate(todo)])
-    rows = (clean.select(F.explode(F.filter(hits, lambda x: x.isNotNull())).alias("h"))
-            .select("h.t", "h.v"))
-    # Distinct values with their counts, then a running count per target.
-    grouped = rows.groupBy("t", "v").count()
-    if sum(t.inside for t in todo) <= DRIVER_RANK_MAX_ROWS:
-        # Small brackets: their grouped values are few, so rank them on the driver.
-        by_target: dict[int, list] = {}
-        for r in grouped.collect():
-            by_target.setdefault(r["t"], []).append((r["v"], r["count"]))
-        for i, t in enumerate(todo):
-            want, upto = t.rank - t.below, 0
-            for v, c in sorted(by_target.get(i, [])):
-                upto += c
-                if want < upto:
-                    t.value = v
-                    break
+    shares = [0.0, 1.0, *(q for p in probs for q in (max(0.0, p - margin), min(1.0, p + margin)))]
+    first = df.agg(*[F.struct(F.count(clean_double(c)).alias("n"),
+                              F.percentile_approx(clean_double(c), shares, accuracy).alias("q")).alias(f"_{i}")
+                     for i, c in enumerate(columns)], *extra).first().asDict()
+    sketches = [first.pop(f"_{i}") for i in range(len(columns))]
+
+    targets = []
+    for column, found in zip(columns, sketches):
+        for j, p in enumerate(probs if found["n"] else []):
+            position = (found["n"] - 1) * p
+            low, high = found["q"][2 * j + 2: 2 * j + 4]
+            targets.append({"column": column, "p": p, "low": low, "high": high, "rank": math.floor(position),
+                            "next": math.ceil(position), "part": position - math.floor(position), "ends": found["q"][:2]})
+    _count_below(clean, targets)
+    values = _ranked_values(clean, targets)
+    found = {}
+    for t, (a, b) in zip(targets, values):
+        found[t["column"], t["p"]] = a if t["part"] == 0 or a == b else a + (b - a) * t["part"]
+    return {c: {"n": s["n"], "values": [found.get((c, p)) for p in probs]} for c, s in zip(columns, sketches)}, first
+
+
+def _count_below(clean: DataFrame, targets: list[dict]) -> None:
+    """Rows below each bracket; a bracket that misses its position is widened to all values."""
+    if not targets:
         return
-    w = Window.partitionBy("t").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = grouped.withColumn("upto", F.sum("count").over(w))
-    wanted = F.create_map(*[x for i, t in enumerate(todo) for x in (F.lit(i), F.lit(t.rank - t.below))])
-    picked = (
-        ranked.withColumn("want", wanted[F.col("t")])
-        .where((F.col("upto") - F.col("count") <= F.col("want")) & (F.col("want") < F.col("upto")))
-        .select("t", "v")
-        .collect()
-    )
-    for r in picked:
-        todo[r["t"]].value = r["v"]
+    counts = clean.agg(*[F.struct(F.count_if(F.col(t["column"]) < t["low"]), F.count_if(F.col(t["column"]) <= t["high"]))
+                         .alias(str(i)) for i, t in enumerate(targets)]).first()
+    for t, (below, upto) in zip(targets, counts):
+        t["below"] = below
+        if not below <= t["rank"] <= t["next"] < upto:
+            (t["low"], t["high"]), t["below"] = t["ends"], 0
+
+
+def _ranked_values(clean: DataFrame, targets: list[dict]) -> list[tuple[float, float]]:
+    """The values at ``rank`` and ``next`` of every target."""
+    if not targets:
+        return []
+    inside = F.array(*[F.when(F.col(t["column"]).between(t["low"], t["high"]),
+                              F.struct(F.lit(i).alias("t"), F.col(t["column"]).alias("v"))) for i, t in enumerate(targets)])
+    values = (clean.select(F.inline(F.filter(inside, lambda x: x.isNotNull()))).groupBy("t", "v").count())
+
+    of = lambda name: F.array(*[F.lit(t[name]) for t in targets])[F.col("t")]
+    share = F.try_divide(F.col("v") - of("low"), of("high") - of("low"))
+    interval = F.coalesce(F.floor(F.nanvl(share, F.lit(0.0)) * INTERVALS), F.lit(0))
+    values = values.withColumn("interval", interval)
+    first, last = of("rank") - of("below"), of("next") - of("below")
+
+    def wanted(rows: DataFrame, order: str, *keys: str) -> DataFrame:
+        """Rows whose share of the running count holds one of the two positions."""
+        before = F.coalesce(F.sum("count").over(Window.partitionBy(*keys).orderBy(order)
+                                                .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+        ranked = rows.withColumn("start", F.col("start") + before)
+        return ranked.where((F.col("start") <= last) & (F.col("start") + F.col("count") > first))
+
+    sizes = values.groupBy("t", "interval").agg(F.sum("count").alias("count")).withColumn("start", F.lit(0))
+    # At most two intervals per target.
+    chosen = F.broadcast(wanted(sizes, "interval", "t").drop("count"))
+    picked: dict[int, list[float]] = {}
+    for r in wanted(values.join(chosen, ["t", "interval"]), "v", "t", "interval").select("t", "v").collect():
+        picked.setdefault(r["t"], []).append(r["v"])
+    return [(min(picked[i]), max(picked[i])) for i in range(len(targets))]
 
 
 def approx_quantiles(df: DataFrame, columns: list[str], probs: list[float],

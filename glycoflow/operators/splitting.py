@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from glycoflow.functions.hashing import row_hash
-from glycoflow.operators.joins import small_side
 
 TARGET_BUCKET_ROWS = 8192
 MAX_BUCKET_BITS = 20
@@ -140,7 +139,7 @@ def hash_rank(df: DataFrame, salt: str, out_col: str = "rank", total: int | None
     order = [F.col("_h")] + [F.col(c) for c in cols]
     wb = Window.partitionBy("_b").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     ranked = (grouped.withColumn("_start", F.coalesce(F.sum("count").over(wb), F.lit(0)))
-              .join(small_side(offsets), "_b")
+              .join(F.broadcast(offsets), "_b")
               .withColumn("_copy", F.explode(F.sequence(F.lit(0), F.col("count") - 1)))
               .withColumn(out_col, F.col("_off") + F.col("_start") + F.col("_copy")))
     return ranked.select(*cols, out_col)

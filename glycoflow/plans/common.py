@@ -9,7 +9,6 @@ from glycoflow import config as C
 from glycoflow.operators.preparation import PreparationState, fit_preparation, prepare
 from glycoflow.operators.splitting import stratified_split
 from glycoflow.sources.tables import read_table
-from glycoflow.session import ensure_checkpoint_dir
 
 
 def survey(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,14 +25,21 @@ def split_survey(spark: SparkSession, data_dir: str) -> DataFrame:
     return stratified_split(survey(spark, data_dir), C.LABEL, C.TEST_SHARE, C.SEED)
 
 
+def train_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training share of the survey rows."""
+    return split_survey(spark, data_dir).where(F.col("split") == "train").drop("split").checkpoint()
+
+
 def prepared_rows(spark: SparkSession, data_dir: str, with_split: bool = True,
                   keep: list[str] | None = None, state: PreparationState | None = None) -> DataFrame:
-    """The prepared survey table, checkpointed to cut the fit/split lineage.
+    """The prepared survey table, a projection of the scan (and of the split).
+
+    ``state`` is a fitted or loaded preparation state; without one it is
+    fitted on every row.
 
     Columns: ``keep`` (default record_id), the 12 features, the label and,
     with ``with_split``, the train/test ``split``.
     """
-    ensure_checkpoint_dir(spark)
     state = state or fitted_state(spark, data_dir)
     keep = keep or [C.ID_COL]
     if with_split:
@@ -42,7 +48,7 @@ def prepared_rows(spark: SparkSession, data_dir: str, with_split: bool = True,
         out = out.select(*keep, *C.MODEL_FEATURES, C.LABEL, "split")
     else:
         out = prepare(survey(spark, data_dir), state, keep=keep)
-    return out.checkpoint()
+    return out
 
 
 def fill_features(df: DataFrame) -> DataFrame:

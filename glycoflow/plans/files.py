@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from glycoflow import config as C
 from glycoflow.functions.columns import clean_double, is_missing
 from glycoflow.operators.correlation import correlation_matrix
-from glycoflow.operators.joins import small_side
 from glycoflow.session import new_run_dir
 from glycoflow.sources.files import discover
 from glycoflow.sources.tables import read_table
@@ -23,7 +22,7 @@ def discover_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _matched_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     files = discover_files(spark, data_dir).select("file_id")
-    rows = read_table(spark, data_dir, "survey_records").join(small_side(files), "file_id", "left_semi")
+    rows = read_table(spark, data_dir, "survey_records").join(files, "file_id", "left_semi")
     return files, rows
 
 

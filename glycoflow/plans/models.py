@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from glycoflow import config as C
 from glycoflow.operators import metrics as M
 from glycoflow.operators.models import load_model, load_valid_models, validate_configs, validate_params
+from glycoflow.operators.preparation import PreparationState
 from glycoflow.operators.scoring import score_logits as score_with
 from glycoflow.operators.scoring import with_predictions
 from glycoflow.functions.columns import bce_with_logits
@@ -34,10 +35,14 @@ def _model(spark: SparkSession, data_dir: str, model_id: int = SCORING_MODEL):
                       model_id)
 
 
-def scored_rows(spark: SparkSession, data_dir: str, keep: list[str] | None = None) -> DataFrame:
-    """Every prepared survey row scored by the saved model: keep columns, logit, label."""
+def scored_rows(spark: SparkSession, data_dir: str, keep: list[str] | None = None,
+                state: PreparationState | None = None) -> DataFrame:
+    """Every prepared survey row scored by the saved model: keep columns, logit, label.
+
+    ``state`` is a saved preparation state; without one it is fitted anew.
+    """
     keep = keep or [C.ID_COL]
-    rows = prepared_rows(spark, data_dir, with_split=False, keep=keep)
+    rows = prepared_rows(spark, data_dir, with_split=False, keep=keep, state=state)
     model = _model(spark, data_dir)
     return score_with(rows, {SCORING_MODEL: model}, keep + [C.LABEL])
 

@@ -14,7 +14,7 @@ from glycoflow.operators.correlation import correlations_with
 from glycoflow.operators.quantiles import approx_quantiles as approx_q
 from glycoflow.operators.quantiles import exact_quantiles
 from glycoflow.operators.splitting import batch_ids, random_split_exact
-from glycoflow.plans.common import fitted_state, split_survey, survey
+from glycoflow.plans.common import fitted_state, split_survey, survey, train_rows
 
 FEATURES = list(C.RAW_FEATURES)
 QUANTILE_SCHEMA = "column_name string, n_values bigint, p25 double, p50 double, p75 double"
@@ -103,7 +103,7 @@ def one_hot_bins(spark: SparkSession, data_dir: str) -> DataFrame:
 def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Capped features and exercise level at zero mean and unit population std."""
     df = survey(spark, data_dir)
-    state = fitted_state(spark, data_dir)
+    state = P.fit_moments(df, P.fit_fences(df))
     out = P.capped(df, state)
     return out.select(C.ID_COL, *[P.scale_expr(F.col(c), state.columns[c]).alias(c)
                                   for c in C.SCALED_FEATURES])
@@ -149,19 +149,15 @@ def split_report(spark: SparkSession, data_dir: str) -> DataFrame:
             .withColumnRenamed("count", "row_count"))
 
 
-def _train_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return split_survey(spark, data_dir).where(F.col("split") == "train").drop("split").checkpoint()
-
-
 def validation_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """int(0.8 m) of the m train rows to 'fit', the rest to 'validation', unstratified."""
-    out = random_split_exact(_train_rows(spark, data_dir), C.FIT_SHARE, C.SEED)
+    out = random_split_exact(train_rows(spark, data_dir), C.FIT_SHARE, C.SEED)
     return out.select(C.ID_COL, C.LABEL, "subset")
 
 
 def assign_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Epoch-0 mini-batches of 64 over the fit rows, in a seeded shuffled order."""
-    fit = (random_split_exact(_train_rows(spark, data_dir), C.FIT_SHARE, C.SEED)
+    fit = (random_split_exact(train_rows(spark, data_dir), C.FIT_SHARE, C.SEED)
            .where(F.col("subset") == "fit").drop("subset").checkpoint())
     out = batch_ids(fit, C.TRAIN_DEFAULTS["batch_size"], epoch=0, seed=C.SEED)
     return out.select(C.ID_COL, F.lit(0).alias("epoch"), "batch_id")

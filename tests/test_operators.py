@@ -105,21 +105,27 @@ def test_pairwise_complete_correlation(spark):
     assert got[("a", "b")] is None and got[("a", "a")] is None
 
 
-@pytest.mark.parametrize("gather_limit", [200_000, 0])
-def test_exact_quantiles_refinement_matches_numpy(spark, monkeypatch, gather_limit):
-    from glycoflow.operators import quantiles as Q
-    monkeypatch.setattr(Q, "DRIVER_RANK_MAX_ROWS", gather_limit)
+def test_exact_quantiles_match_numpy(spark):
     rng = np.random.default_rng(5)
     vals = np.round(rng.lognormal(3, 1, 20000), 1)
     vals[:3000] = 42.0
     df = spark.createDataFrame([(float(v),) for v in vals] + [(None,), (float("nan"),)], "x double")
     probs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.999, 1.0]
-    got = exact_quantiles(df, ["x"], probs, accuracy=200, max_bracket_rows=50)["x"]
+    got = exact_quantiles(df, ["x"], probs, accuracy=200)["x"]
     assert got["n"] == 20000
     for p, v in zip(probs, got["values"]):
         assert math.isclose(v, float(np.quantile(vals, p)), rel_tol=1e-12), p
 
 
+def test_quantiles_of_a_label_bring_only_answers_to_the_driver(spark, monkeypatch):
+    df = spark.range(30000).select((F.col("id") % 4 == 0).cast("double").alias("y"), F.lit(float("inf")).alias("z"))
+    rows, collect = [], type(df).collect
+    monkeypatch.setattr(type(df), "collect", lambda self: rows.append(collect(self)) or rows[-1])
+    got = exact_quantiles(df, ["y", "z"], [0.5, 0.75, 0.76])
+    assert got["y"]["values"] == [0.0, 0.25, 1.0] and got["z"]["values"] == [float("inf")] * 3
+    assert sum(map(len, rows)) <= 2 * 6
+
+
 def test_quotas_largest_remainder_and_single_row_stratum(spark):
     assert stratified_quotas({0: 20563, 1: 7767, None: 90}, 0.2) == {0: 16450, 1: 6214, None: 72}
     df = spark.createDataFrame([(1, 0), (2, 0), (3, 1)], "record_id bigint, is_diabetic int")

@@ -1,9 +1,13 @@
 """Survey preparation and profiling queries against their reference SQL."""
 
+import os
+
 import pytest
+from pyspark.sql import functions as F
 
 from glycoflow.plans import survey as S
 from glycoflow.plans import survey_sql as Q
+from tests.conftest import data_root
 from tests.helpers import assert_same_rows, duck
 
 CASES = [
@@ -43,3 +47,12 @@ def test_matches_reference_sql(spark, query, sql, folder):
     from tests.conftest import data_root
     d = os.path.join(data_root(), folder)
     assert_same_rows(query(spark, d), duck(d), sql, rel=1e-7, abs_=1e-9)
+
+
+def test_standardize_works_with_tied_quartiles(spark, tmp_path):
+    table = spark.read.parquet(os.path.join(data_root(), "sf0.001", "survey_records.parquet"))
+    table.withColumn("annual_income", F.lit(50000.0)).write.parquet(str(tmp_path / "survey_records.parquet"))
+    got = S.standardize(spark, str(tmp_path)).agg(F.max("annual_income"), F.avg("weight"), F.stddev_pop("weight")).first()
+    assert got[0] == 0 and abs(got[1]) < 1e-9 and abs(got[2] - 1) < 1e-9
+    with pytest.raises(ValueError, match="not unique"):
+        S.quantile_bins(spark, str(tmp_path))
