@@ -6,6 +6,9 @@ Every function takes the session and the folder that holds the tables as
 
 from __future__ import annotations
 
+from hashlib import sha256
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,19 +74,26 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The edited copy has its last quarter replaced by the beginning of the next document.
     """
-    pairs = sketches.with_following(_documents(spark, data_dir))
-    n = F.length("text")
-    cut = F.floor(n / 4).cast("int")
-    edited = F.concat(F.substring("text", F.lit(1), n - cut), F.substring("following", F.lit(1), cut))
-    rows = (pairs.select("id", n.cast("long").alias("n_chars"), "text", "following", edited.alias("edited"))
-            .withColumn("a", sketches.sketch(F.col("text"))).withColumn("b", sketches.sketch(F.col("edited")))
-            .withColumn("c", sketches.sketch(F.col("following"))))
-    return rows.select(F.col("id").alias("doc_id"), "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
+    docs = _documents(spark, data_dir)
+    rows = sketches.map_following(docs, _edited_and_sketched, "n_chars long, edited_sha256 string, "
+                                  "a array<long>, b array<long>, c array<long>")
+    return rows.select(F.col("id").alias("doc_id"), "n_chars", "edited_sha256",
                        sketches.as_text(F.col("a")).alias("fingerprint"), sketches.as_text(F.col("b")).alias("edited_fingerprint"),
                        sketches.likeness(F.col("a"), F.col("b")).alias("near_edited"),
                        sketches.likeness(F.col("a"), F.col("c")).alias("near_next"))
 
 
+def _edited_and_sketched(pairs: pa.RecordBatch) -> pa.RecordBatch:
+    """Sketches of each text, of its edited copy and of the text that follows."""
+    texts, following = pairs["text"].to_pylist(), pairs["following"].to_pylist()
+    edited = [t[: len(t) - len(t) // 4] + f[: len(t) // 4] for t, f in zip(texts, following)]
+    return pa.record_batch({
+        "id": pairs["id"], "n_chars": pa.array(map(len, texts), pa.int64()),
+        "edited_sha256": pa.array([sha256(t.encode()).hexdigest() for t in edited]),
+        "a": sketches.sketch_array(pairs["text"]), "b": sketches.sketch_array(pa.array(edited, pa.string())),
+        "c": sketches.sketch_array(pairs["following"])})
+
+
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document consists of 13-word passages of the benchmark items, and of which items."""
     docs = _documents(spark, data_dir)

@@ -9,11 +9,12 @@ that document the other contains, however unequal their lengths.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +25,8 @@ FRACTION = 0.25
 SHINGLE = 5
 SPACES = np.array([0x20, 9, 10, 11, 12, 13], np.uint8)
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+# Texts are hashed together up to this size; a longer one is hashed on its own.
+BYTES_AT_ONCE = 2 << 20
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -66,14 +69,17 @@ def sketch(text: Column, fraction: float = FRACTION, shingle: int = SHINGLE) ->
     @F.arrow_udf("array<long>")
     def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in batches:
-            found = [ragged.list_array(*_signed(sketch_texts(part, fraction, shingle)), pa.int64())
-                     for part in ragged.slices(column)]
-            yield pa.concat_arrays(found) if found else pa.array([], pa.list_(pa.int64()))
+            yield sketch_array(column, fraction, shingle)
     return compute(text)
 
 
-def _signed(found: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    return found[0].view(np.int64), found[1]
+def sketch_array(column: pa.Array, fraction: float = FRACTION, shingle: int = SHINGLE) -> pa.Array:
+    """Sketches of an Arrow column of texts, as lists of signed longs."""
+    found = []
+    for part in ragged.slices(column, BYTES_AT_ONCE):
+        values, offsets = sketch_texts(part, fraction, shingle)
+        found.append(ragged.list_array(values.view(np.int64), offsets, pa.int64()))
+    return pa.concat_arrays(found) if found else pa.array([], pa.list_(pa.int64()))
 
 
 def merged(a: Column, b: Column) -> Column:
@@ -97,11 +103,19 @@ def as_text(values: Column) -> Column:
 
 
 def with_following(df: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
-    """Each text with the one that follows it in ascending order of ``id_col``.
+    """Each text with the one that follows it: ``id``, ``text`` and ``following`` (see ``map_following``)."""
+    return map_following(df, lambda pairs: pairs, "text string, following string", id_col, text)
 
-    The last text is followed by the first. Returns ``id``, ``text`` and
-    ``following``; a null text is an empty one, a null id comes first, equal
-    ids are ordered by their text. A table of one row is followed by itself.
+
+def map_following(df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], columns: str,
+                  id_col: str = "doc_id", text: str = "text") -> DataFrame:
+    """Apply ``function`` to each text and the one that follows it in ascending order of ``id_col``.
+
+    The function gets Arrow batches of ``id``, ``text`` and ``following`` and
+    returns batches of ``id`` and the given ``columns``. The last text is
+    followed by the first. A null text is an empty one, a null id comes first,
+    equal ids are ordered by their text. A table of one row is followed by
+    itself.
 
     Rows are placed by ranges of ids, and the first text of every range also
     goes to the end of the range before it, so texts are shuffled once.
@@ -113,8 +127,7 @@ def with_following(df: DataFrame, id_col: str = "doc_id", text: str = "text") ->
                      F.coalesce(F.col(text), F.lit("")).alias("text"))
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     cuts = rows.agg(F.percentile_approx("key", [i / n for i in range(1, n)] or [0.5], 10 * n)).first()[0]
-    if cuts is None:
-        return rows.select("id", "text", F.col("text").alias("following"))
+    cuts = cuts or []
     part = _range_number(F.col("key"), sorted(set(cuts)))
     firsts = sorted(tuple(r) for r in rows.groupBy(part.alias("part")).agg(F.min("key")).collect())
     before = {key: firsts[i - 1][0] for i, (_, key) in enumerate(firsts)}
@@ -128,17 +141,27 @@ def with_following(df: DataFrame, id_col: str = "doc_id", text: str = "text") ->
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
         for batch in batches:
-            table = pa.Table.from_batches([batch] if held is None else [held, batch]).combine_chunks()
-            part, after = table["part"].to_numpy(), table["after"].to_numpy()
-            keep = np.flatnonzero((after[:-1] == 0) & (part[1:] == part[:-1]))
-            if len(keep):
-                out = pa.table({"id": table["id"].take(keep), "text": table["text"].take(keep),
-                                "following": table["text"].take(keep + 1)})
-                yield from out.to_batches()
-            held = table.slice(len(table) - 1).to_batches()[0]
+            for rows in _runs(batch):
+                # The last row of a run waits for the first one of the next.
+                if held is not None:
+                    rows = pa.Table.from_batches([held, rows]).combine_chunks().to_batches()[0]
+                held = pa.Table.from_batches([rows.slice(len(rows) - 1)]).take([0]).to_batches()[0]
+                part, after = rows["part"].to_numpy(), rows["after"].to_numpy()
+                keep = pa.array(np.flatnonzero((after[:-1] == 0) & (part[1:] == part[:-1])))
+                if len(keep):
+                    yield function(pa.record_batch({"id": rows["id"].take(keep), "text": rows["text"].take(keep),
+                                                    "following": rows["text"].take(pc.add(keep, 1))}))
 
     return (placed.select("part", "after", "id", "text")
-            .mapInArrow(pair, f"id {df.schema[id_col].dataType.simpleString()}, text string, following string"))
+            .mapInArrow(pair, f"id {df.schema[id_col].dataType.simpleString()}, {columns}"))
+
+
+def _runs(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into runs of rows with a bounded size of text."""
+    at = 0
+    for part in ragged.slices(batch["text"], BYTES_AT_ONCE):
+        yield batch.slice(at, len(part))
+        at += len(part)
 
 
 def _range_number(key: Column, cuts: list[int]) -> Column:
@@ -153,4 +176,4 @@ def _range_number(key: Column, cuts: list[int]) -> Column:
 
 def _look_up(key: Column, values: dict[int, int]) -> Column:
     pairs = [F.lit(x) for item in values.items() for x in item]
-    return F.try_element_at(F.create_map(*pairs), key)
+    return F.try_element_at(F.create_map(*pairs), key) if pairs else F.lit(None).cast("int")
