@@ -10,6 +10,7 @@ from glycoflow.functions.columns import clean_double, is_missing
 from glycoflow.operators.correlation import correlation_matrix
 from glycoflow.session import new_run_dir
 from glycoflow.sources.files import discover
+from glycoflow.sources.profile import column_metrics, metric_row
 from glycoflow.sources.tables import read_table
 
 PROFILED = list(C.RAW_FEATURES) + [C.LABEL]
@@ -31,29 +32,19 @@ def explore_data_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The rows of each matched file are profiled in one grouped aggregate
     (partial aggregation keeps a file holding most rows from landing in one
-    task). The report is written to the run folder and read back.
+    task) and written to the run folder; files without rows are added.
     """
     files, rows = _matched_rows(spark, data_dir)
-    structs = [F.struct(F.lit("*").alias("column_name"), F.lit("rows").alias("metric"),
-                        F.count(F.lit(1)).cast("double").alias("value"))]
+    metrics = [metric_row("*", "rows", F.count(F.lit(1)))]
     for c in PROFILED:
-        x = clean_double(c)
-        n = F.count(x)
-        metrics = [("non_missing", n.cast("double")), ("missing", F.count_if(x.isNull()).cast("double")),
-                   ("mean", F.avg(x)), ("std", F.when(n >= 2, F.stddev_samp(x))),
-                   ("min", F.min(x)), ("max", F.max(x))]
-        if c == C.LABEL:
-            metrics += [("count_0", F.count_if(F.col(c) == 0).cast("double")),
-                        ("count_1", F.count_if(F.col(c) == 1).cast("double"))]
-        structs += [F.struct(F.lit(c).alias("column_name"), F.lit(m).alias("metric"), v.alias("value"))
-                    for m, v in metrics]
-    report = rows.groupBy("file_id").agg(F.array(*structs).alias("r")).select("file_id", F.inline("r"))
-    empty = (files.join(rows.select("file_id").distinct(), "file_id", "left_anti")
-             .select("file_id", F.lit("*").alias("column_name"), F.lit("rows").alias("metric"),
-                     F.lit(0.0).alias("value")))
+        metrics += column_metrics(c, clean_double(c))
+    metrics += [metric_row(C.LABEL, f"count_{k}", F.count_if(F.col(C.LABEL) == k)) for k in (0, 1)]
     path = f"{new_run_dir(spark, 'explore_data_files')}/report"
-    report.unionByName(empty).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    rows.groupBy("file_id").agg(F.array(*metrics).alias("r")).select("file_id", F.inline("r")).write.parquet(path)
+    report = spark.read.parquet(path)
+    without_rows = (files.join(report.select("file_id").distinct(), "file_id", "left_anti")
+                    .select("file_id", F.inline(F.array(metric_row("*", "rows", F.lit(0))))))
+    return report.union(without_rows)
 
 
 def correlation_by_file(spark: SparkSession, data_dir: str) -> DataFrame:

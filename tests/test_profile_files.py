@@ -16,16 +16,29 @@ def test_profiles_files_and_reports_errors(spark):
     # A deliberately corrupt file, made up for the test.
     with open(f"{root}/a/diab_bad.parquet", "wb") as fh:
         fh.write(b"made up for the test: not a parquet file")
+    with open(f"{root}/a/diab_bad.xlsx", "wb") as fh:
+        fh.write(b"made up for the test: not a workbook")
+    # Its footer is whole, its data is not: only reading the rows shows the damage.
+    damaged = f"{root}/a/diab_damaged.parquet"
+    pd.DataFrame({"x": [5.0, 6.0], "label": [1, 0]}).to_parquet(damaged)
+    with open(damaged, "r+b") as fh:
+        fh.seek(4)
+        fh.write(b"\xff" * 40)
+    pd.DataFrame({"x": [5.0], "label": [1]}).iloc[:0].to_parquet(f"{root}/a/diab_empty.parquet")
+    pd.DataFrame({"x": ["7", "seven"], "label": [1, 0]}).to_csv(f"{root}/a/diab_text.csv", index=False)
     with open(f"{root}/a/readme.txt", "w") as fh:
         fh.write("not data")
     catalog = list_files(spark, [root, f"{root}/missing"])
     files = discover(catalog)
     rep = profile_files(spark, files).collect()
     errors = [r for r in rep if r["error"]]
-    assert len(errors) == 1 and errors[0]["path"].endswith("diab_bad.parquet")
+    assert sorted(os.path.basename(r["path"]) for r in errors) == ["diab_bad.parquet", "diab_bad.xlsx", "diab_damaged.parquet"]
     got = {(os.path.basename(r["path"]), r["column_name"], r["metric"]): r["value"] for r in rep if not r["error"]}
     assert got[("diab_one.csv", "*", "rows")] == 3
     assert got[("diab_one.csv", "x", "mean")] == 2.0
     assert abs(got[("diab_one.csv", "x", "std")] - 1.0) < 1e-12
     assert got[("diab_two.parquet", "x", "missing")] == 1
     assert got[("diab_two.parquet", "x", "max")] == 4.0
+    assert got[("diab_empty.parquet", "*", "rows")] == 0
+    assert got[("diab_text.csv", "x", "non_missing")] == 2 and got[("diab_text.csv", "x", "mean")] is None
+    assert got[("diab_text.csv", "label", "mean")] == 0.5
