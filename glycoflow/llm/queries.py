@@ -111,11 +111,15 @@ def personal_data_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secrets_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Passwords, access keys and other secrets in every document."""
+    """Passwords, access keys and other secrets in every document.
+
+    ``classes`` lists all matches with their number of owners and whether they look live or are copied examples.
+    """
     found = credentials.find_secrets(_documents(spark, data_dir).select("doc_id", "source", "text"))
     counts = [spans.count(F.col("general"), kind).alias(f"n_{kind}") for kind in credentials.KINDS[:3]]
     return found.select("doc_id", *counts, F.sha2(spans.listed(F.col("general")), 256).alias("base_sha256"),
-                        spans.listed(F.col("all_spans")).alias("spans"))
+                        spans.listed(F.col("all_spans")).alias("spans"),
+                        spans.listed(F.col("classified"), "owners", "class").alias("classes"))
 
 
 def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:

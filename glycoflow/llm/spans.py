@@ -40,9 +40,9 @@ def ordered(spans: Column, kinds: list[str], by_start: bool) -> Column:
     return F.transform(F.array_sort(F.transform(spans, key)), lambda k: k["span"])
 
 
-def listed(spans: Column) -> Column:
-    """Spans as ``kind:start:end``, joined by commas."""
-    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+def listed(spans: Column, *more: str) -> Column:
+    """Spans as ``kind:start:end``, followed by the fields in ``more``, joined by commas."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", *[s[f] for f in ("kind", "start", "end", *more)])), ",")
 
 
 def count(spans: Column, kind: str) -> Column:
