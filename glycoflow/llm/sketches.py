@@ -1,7 +1,8 @@
 """Document fingerprints that keep a fixed fraction of all shingle hashes.
 
 A sketch holds every hash of a word shingle that lies below
-``2**64 * fraction``. Since the threshold doesn't depend on the document, a
+``2**64 * fraction``, or the smallest hash if none does, so that every text
+with words has one. Since the threshold doesn't depend on the document, a
 long text has a long sketch, the sketch of a union is the union of the
 sketches, and the share of one sketch found in another estimates how much of
 that document the other contains, however unequal their lengths.
@@ -35,8 +36,12 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def _threshold(fraction: float) -> int:
+    return min(int(fraction * 2 ** 64), 2 ** 64 - 1)
+
+
 def sketch_texts(column: pa.Array, fraction: float = FRACTION, shingle: int = SHINGLE) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted distinct hashes of each text that lie below the threshold, and their offsets.
+    """Sorted distinct hashes of each text that lie below the threshold, or its smallest, and their offsets.
 
     Words are split at ASCII white space. A text of fewer words than a
     shingle counts as one shingle; one without words has no hashes.
@@ -56,7 +61,9 @@ def sketch_texts(column: pa.Array, fraction: float = FRACTION, shingle: int = SH
     value = _mixed(value)
     place = np.arange(len(hashes)) - at[owner]
     whole = place <= np.maximum(counts[owner] - shingle, 0)
-    kept = whole & (value < np.uint64(int(fraction * 2 ** 64) if fraction < 1 else 2 ** 64 - 1))
+    least = np.zeros(len(counts), np.uint64)
+    least[counts > 0] = np.minimum.reduceat(np.where(whole, value, np.uint64(2 ** 64 - 1)), at[:-1][counts > 0])
+    kept = whole & ((value < np.uint64(_threshold(fraction))) | (value == least[owner]))
     owner, value = owner[kept], value[kept]
     order = np.lexsort((value, owner))
     owner, value = owner[order], value[order]
@@ -82,9 +89,14 @@ def sketch_array(column: pa.Array, fraction: float = FRACTION, shingle: int = SH
     return pa.concat_arrays(found) if found else pa.array([], pa.list_(pa.int64()))
 
 
-def merged(a: Column, b: Column) -> Column:
+def merged(a: Column, b: Column, fraction: float = FRACTION) -> Column:
     """Sketch of two texts taken together."""
-    return F.array_union(a, b)
+    # Longs with their sign bit turned are in the order of the unsigned hashes.
+    turned = lambda v: v.bitwiseXOR(F.lit(-(1 << 63)))
+    both = F.array_sort(F.transform(F.array_union(a, b), turned))
+    least = F.array_min(both)
+    kept = F.filter(both, lambda v: (v < _threshold(fraction) - (1 << 63)) | (v == least))
+    return F.transform(kept, turned)
 
 
 def containment(a: Column, b: Column) -> Column:
@@ -93,7 +105,7 @@ def containment(a: Column, b: Column) -> Column:
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """The larger of both containments, 0 to 1; equal sketches give 1, otherwise an empty one gives 0."""
+    """The larger of both containments, 0 to 1; two texts without words give 1, only one of them gives 0."""
     return F.when(a == b, 1.0).otherwise(F.coalesce(F.greatest(containment(a, b), containment(b, a)), F.lit(0.0)))
 
 
