@@ -44,7 +44,6 @@ class ByteLevel:
 
     def __init__(self, model: str) -> None:
         self.tokenizer = Tokenizer.from_str(model)
-        self.tokenizer.encode_special_tokens = True
         self.merge = self.tokenizer.model.tokenize
         self.plain_word = lru_cache(maxsize=WORDS_KEPT)(self._plain_word)
 

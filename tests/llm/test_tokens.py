@@ -53,17 +53,17 @@ def test_unknown_id_is_an_error():
 
 @pytest.fixture(scope="module")
 def byte_level():
-    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], sequences.TOKENIZER_FILE))
-    tokenizer.encode_special_tokens = True
-    return tokenizer
+    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], sequences.TOKENIZER_FILE))
 
 
 def test_byte_level_ids_equal_the_library(byte_level):
-    texts = ODD + mixed(3, " \n　\xa0\x85\x1c\taabbcdeth.,'s=-éÀ×執🙂İ12 ", 5000, 40)
+    texts = ODD + ["a <|endoftext|> b", "a.<|endoftext|>\nb \n<|endoftext|>, c  <|endoftext|><|endoftext|>d"] + mixed(3, " \n　\xa0\x85\x1c\taabbcdeth.,'s=-éÀ×執🙂İ12 ", 5000, 40)
     ids, offsets = sequences.token_ids(byte_level.to_str(), pa.array(texts, pa.string()), 2)
     for i, text in enumerate(texts):
         expected = byte_level.encode(text or "", add_special_tokens=False).ids + [2]
         assert ids[offsets[i]:offsets[i + 1]].tolist() == expected, repr(text)
+    at = texts.index("a <|endoftext|> b")
+    assert ids[offsets[at]:offsets[at + 1]].tolist() == [64, 220, 50256, 275, 2]
 
 
 def test_files_hold_documents_in_order(spark, byte_level, tmp_path):
