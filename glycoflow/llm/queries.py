@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from glycoflow.llm import (credentials, language, near_duplicates, page_text, personal_data, phrase_index, pieces,
+from glycoflow.llm import (credentials, language, line_quality, near_duplicates, page_text, personal_data, phrase_index, pieces,
                            sequences, sharding, sketches, spans)
 from glycoflow.session import ensure_checkpoint_dir, new_run_dir
 from glycoflow.sources.tables import read_table
@@ -122,6 +122,13 @@ def secrets_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
                         spans.listed(F.col("classified"), "owners", "class").alias("classes"))
 
 
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repetition and symbol counts of every document, and whether it is kept: enough words in content lines."""
+    docs = _documents(spark, data_dir).select("doc_id", "text")
+    field = line_quality.fit(docs, read_table(spark, data_dir, "labels"))
+    return line_quality.rate(docs, field).drop("text")
+
+
 def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every web page."""
     ensure_checkpoint_dir(spark)
