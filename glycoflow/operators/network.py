@@ -82,7 +82,7 @@ def activate_grad(x: np.ndarray, y: np.ndarray, kind: str) -> np.ndarray:
     if kind == "relu":
         return (x > 0).astype(x.dtype)
     if kind == "leaky_relu":
-        return np.where(x > 0, 1.0, LEAKY_SLOPE)
+        return np.where(x > 0, 1.0, LEAKY_SLOPE).astype(x.dtype)
     if kind == "elu":
         return np.where(x > 0, 1.0, y + ELU_ALPHA)
     if kind == "tanh":
@@ -108,7 +108,7 @@ def bce_loss(z: np.ndarray, y: np.ndarray) -> np.ndarray:
 
 
 def train_step_grads(x, y, params, activation, dropout, rng):
-    """Forward in training mode and backward pass for one batch.
+    """Forward in training mode and backward pass for one batch, in the precision of ``x`` and ``params``.
 
     Returns (mean loss, gradients of trainable tensors, batch statistics per
     batch-norm layer as (mean, unbiased var)).
@@ -119,16 +119,20 @@ def train_step_grads(x, y, params, activation, dropout, rng):
     stats = {}
     h = x
     for k in range(1, nh + 1):
-        a = h @ params[f"fc{k}.weight"].T + params[f"fc{k}.bias"]
+        a = h @ params[f"fc{k}.weight"].T
+        a += params[f"fc{k}.bias"]
         mu = a.mean(axis=0)
-        var = a.var(axis=0)
+        a -= mu
+        var = np.einsum("ij,ij->j", a, a) / m
         inv = 1.0 / np.sqrt(var + BN_EPS)
-        xhat = (a - mu) * inv
-        z = params[f"bn{k}.weight"] * xhat + params[f"bn{k}.bias"]
+        xhat = np.multiply(a, inv, out=a)
+        z = params[f"bn{k}.weight"] * xhat
+        z += params[f"bn{k}.bias"]
         act = activate(z, activation)
         if dropout > 0:
             # At a rate of 1 everything is dropped and there is nothing to scale up.
-            keep = (rng.random(act.shape) >= dropout) / (1.0 - dropout if dropout < 1 else 1.0)
+            kept = rng.random(act.shape, dtype=np.float32) >= dropout
+            keep = np.multiply(kept, 1.0 / (1.0 - dropout) if dropout < 1 else 1.0, dtype=act.dtype)
         else:
             keep = None
         out = act * keep if keep is not None else act
@@ -146,15 +150,19 @@ def train_step_grads(x, y, params, activation, dropout, rng):
     dh = dz @ params[f"fc{last}.weight"]
     for k in range(nh, 0, -1):
         h_in, xhat, inv, z, act, keep = cache[k - 1]
-        dact = dh * keep if keep is not None else dh
-        dzk = dact * activate_grad(z, act, activation)
-        grads[f"bn{k}.weight"] = (dzk * xhat).sum(axis=0)
-        grads[f"bn{k}.bias"] = dzk.sum(axis=0)
-        dxhat = dzk * params[f"bn{k}.weight"]
-        da = inv / m * (m * dxhat - dxhat.sum(axis=0) - xhat * (dxhat * xhat).sum(axis=0))
-        grads[f"fc{k}.weight"] = da.T @ h_in
-        grads[f"fc{k}.bias"] = da.sum(axis=0)
-        dh = da @ params[f"fc{k}.weight"]
+        if keep is not None:
+            dh *= keep
+        dh *= activate_grad(z, act, activation)
+        by_scale, by_shift = np.einsum("ij,ij->j", dh, xhat), dh.sum(axis=0)
+        grads[f"bn{k}.weight"], grads[f"bn{k}.bias"] = by_scale, by_shift
+        # Through the batch norm: the batch's mean and spread take part of each change.
+        dh -= by_shift / m
+        dh -= xhat * (by_scale / m)
+        dh *= inv * params[f"bn{k}.weight"]
+        grads[f"fc{k}.weight"] = dh.T @ h_in
+        grads[f"fc{k}.bias"] = dh.sum(axis=0)
+        if k > 1:
+            dh = dh @ params[f"fc{k}.weight"]
     return loss, grads, stats
 
 
@@ -182,23 +190,24 @@ class Optimizer:
                 v += 0.001 * g * g
                 mhat = m / (1 - 0.9 ** t)
                 vhat = v / (1 - 0.999 ** t)
-                params[name] = params[name] - self.lr * mhat / (np.sqrt(vhat) + 1e-8)
+                params[name] -= self.lr * mhat / (np.sqrt(vhat) + 1e-8)
             elif self.kind == "sgd":
                 buf = st.get(f"m:{name}")
                 buf = g.copy() if buf is None else 0.9 * buf + g
                 st[f"m:{name}"] = buf
-                params[name] = params[name] - self.lr * buf
+                params[name] -= self.lr * buf
             else:
                 sq = st.setdefault(f"v:{name}", np.zeros_like(g))
                 sq *= 0.99
                 sq += 0.01 * g * g
-                params[name] = params[name] - self.lr * g / (np.sqrt(sq) + 1e-8)
+                params[name] -= self.lr * g / (np.sqrt(sq) + 1e-8)
 
 
 def update_running_stats(params: dict, stats: dict) -> None:
+    """Move the running statistics towards a batch's, in place."""
     for k, (mu, var) in stats.items():
-        params[f"bn{k}.running_mean"] = (1 - BN_MOMENTUM) * params[f"bn{k}.running_mean"] + BN_MOMENTUM * mu
-        params[f"bn{k}.running_var"] = (1 - BN_MOMENTUM) * params[f"bn{k}.running_var"] + BN_MOMENTUM * var
+        for name, new in (("running_mean", mu), ("running_var", var)):
+            params[f"bn{k}.{name}"] += BN_MOMENTUM * (new - params[f"bn{k}.{name}"])
 
 
 # -- flat vectors for shipping state between the driver and tasks ------------

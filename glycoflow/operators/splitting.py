@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from glycoflow.functions.hashing import row_hash
 
 TARGET_BUCKET_ROWS = 8192
+# Rows with more copies than this are expanded by several tasks.
+COPIES_AT_ONCE = 1 << 16
 MAX_BUCKET_BITS = 20
 
 
@@ -45,6 +47,19 @@ def _per_stratum(stratum: Column, mapping: dict, default) -> Column:
     return F.lit(default) if expr is None else expr.otherwise(F.lit(default))
 
 
+def expand_copies(df: DataFrame, count: str, out_col: str) -> DataFrame:
+    """One row for each of the ``count`` copies of a row, numbered from 0 in ``out_col``; drops ``count``.
+
+    The copies of a very frequent row are first cut into pieces, which are dealt to all tasks.
+    """
+    piece = F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1, F.lit(COPIES_AT_ONCE).cast("long")))
+    often = df.where(F.col(count) > COPIES_AT_ONCE).withColumn("_from", piece)
+    often = often.repartition("_from", *[c for c in df.columns if c != count])
+    few = df.where(F.col(count) <= COPIES_AT_ONCE).withColumn("_from", F.lit(0).cast("long"))
+    last = F.least(F.col(count), F.col("_from") + COPIES_AT_ONCE) - 1
+    return few.unionByName(often).withColumn(out_col, F.explode(F.sequence("_from", last))).drop(count, "_from")
+
+
 def stratum_counts(df: DataFrame, stratum_col: str | None) -> dict:
     """Rows per stratum (null is its own stratum)."""
     if stratum_col is None:

@@ -21,7 +21,7 @@ from glycoflow import config as C
 from glycoflow.operators import preparation as P
 from glycoflow.operators.scoring import score_logits, with_predictions
 from glycoflow.operators.splitting import random_split_exact
-from glycoflow.operators.training import TrainConfig, train
+from glycoflow.operators.training import TrainConfig, train_all
 
 
 def _state_to_json(state: P.PreparationState) -> str:
@@ -87,10 +87,10 @@ class SurveyClassifier(Estimator, _KeepParams, DefaultParamsReadable, DefaultPar
 
     def _fit(self, dataset: DataFrame) -> "SurveyClassifierModel":
         cfg = TrainConfig(**json.loads(self.getOrDefault(self.configJson)))
-        sub = random_split_exact(dataset.select(*C.MODEL_FEATURES, C.LABEL), C.FIT_SHARE, cfg.seed).checkpoint()
-        fit = sub.where(F.col("subset") == "fit").drop("subset")
-        validation = sub.where(F.col("subset") == "validation").drop("subset")
-        result = train(fit, validation, list(C.MODEL_FEATURES), C.LABEL, cfg)
+        rows = random_split_exact(dataset.select(*C.MODEL_FEATURES, C.LABEL), C.FIT_SHARE, cfg.seed)
+        result = train_all([rows], list(C.MODEL_FEATURES), C.LABEL, {0: (0, cfg)})[0]
+        if isinstance(result, ValueError):
+            raise result
         tensors = {k: {"shape": list(np.shape(v)), "vals": np.ravel(v).tolist()} for k, v in result.params.items()}
         return SurveyClassifierModel(tensorsJson=json.dumps(tensors), activation=cfg.activation,
                                      keepColumns=self.getKeepColumns())

@@ -145,7 +145,7 @@ def factor_importance(spark: SparkSession, data_dir: str) -> DataFrame:
         models[number] = ({**params, "fc1.weight": weights}, activation)
     label = F.coalesce(F.col(C.LABEL).cast("double"), F.lit(0.0)).alias("label")
     scored = (score_logits(prepared_rows(spark, data_dir, with_split=False), models, [C.LABEL], with_model_id=True)
-              .select("model_id", "logit", label).checkpoint())
-    full, *without = [M.roc_auc_exact(scored.where(F.col("model_id") == number)) for number in models]
-    return spark.createDataFrame([(c, full, auc) for c, auc in zip(C.RAW_FEATURES, without)],
+              .select("model_id", "logit", label))
+    found = M.roc_auc_by_model(scored, F.col("model_id"))
+    return spark.createDataFrame([(c, found.get(0), found.get(number)) for number, c in enumerate(C.RAW_FEATURES, 1)],
                                  "column_name string, full_auc double, auc_without double")

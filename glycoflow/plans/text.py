@@ -14,7 +14,7 @@ from glycoflow.operators.models import load_model
 from glycoflow.operators.scoring import score_logits, with_predictions
 from glycoflow.plans.common import split_survey, survey
 from glycoflow.session import new_run_dir
-from glycoflow.sources.splits import write_splits as write_split_tables
+from glycoflow.sources import splits
 from glycoflow.sources.tables import read_table
 
 NUMERIC_TEXT = list(C.RAW_FEATURES) + [C.LABEL]
@@ -86,7 +86,7 @@ def run_preparation(spark: SparkSession, data_dir: str, out_dir: str, fit_on: st
     prepared = P.prepare(split, state, keep=[C.ID_COL, "split"]).select(*PREPARED_COLUMNS)
     prepared.write.mode("overwrite").parquet(f"{out_dir}/prepared")
     out = spark.read.parquet(f"{out_dir}/prepared")
-    write_split_tables(out, f"{out_dir}/splits").collect()
+    splits.write_splits(out, f"{out_dir}/splits")
     state.save(spark, f"{out_dir}/state")
     spark.createDataFrame([(i + 1, n) for i, n in enumerate(C.MODEL_FEATURES)], "position int, feature string") \
         .coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/feature_names")
@@ -140,7 +140,5 @@ def score_text_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepare the survey rows, write train and test CSV, report rows, positives and header."""
-    out_dir = new_run_dir(spark, "write_splits")
-    prepared = run_preparation(spark, data_dir, out_dir, "all")
-    return write_split_tables(prepared, f"{out_dir}/splits").select("split", "row_count", "positives", "header")
-
+    prepared = run_preparation(spark, data_dir, new_run_dir(spark, "write_splits"), "all")
+    return splits.describe_splits(prepared).select("split", "row_count", "positives", "header")
