@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from glycoflow.functions.columns import clean_double
@@ -107,6 +107,48 @@ def _ranked_values(clean: DataFrame, targets: list[dict]) -> list[tuple[float, f
     return [(min(picked[i]), max(picked[i])) for i in range(len(targets))]
 
 
+def quantiles_by_group(df: DataFrame, keys: list[str], value: str, probs: list[float],
+                       accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
+    """Exact quantiles of every group at once: ``keys``, ``n_values`` and the array ``quantiles``, one value per p.
+
+    Two passes at any number of groups. A sketch of each group brackets the
+    wanted positions; then the rows below each bracket are counted, and only
+    the few distinct values inside it are ranked. Groups without values have
+    no row. Null keys form groups like any other value.
+    """
+    clean = df.select(*keys, clean_double(value).alias("_v")).where(F.col("_v").isNotNull())
+    # Three times the sketch's rank error on either side, as above, and some more for groups merged from many tasks.
+    margin = 10.0 / accuracy
+    shares = [q for p in probs for q in (max(0.0, p - margin), min(1.0, p + margin))]
+    sketches = clean.groupBy(*keys).agg(F.count("_v").alias("n_values"), F.percentile_approx("_v", shares, accuracy).alias("_q"))
+    of_group = sketches.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], "n_values", "_q")
+    same = [F.equal_null(F.col(k), F.col(f"_k{i}")) for i, k in enumerate(keys)]
+    v = F.col("_v")
+    # All rows below a bracket are counted together, and so are all above it.
+    sides = [F.struct(F.lit(j).alias("_j"), F.when(v < F.col("_q")[2 * j], 0).when(v <= F.col("_q")[2 * j + 1], 1).otherwise(2).alias("_side"))
+             for j in range(len(probs))]
+    counted = (clean.join(of_group, same).select(*keys, "n_values", "_v", F.inline(F.array(*sides)))
+               .groupBy(*keys, "n_values", "_j", "_side", F.when(F.col("_side") == 1, v).alias("_w"))
+               .agg(F.count(F.lit(1)).alias("count"), F.min("_v").alias("_low"), F.max("_v").alias("_high")))
+    position = (F.col("n_values") - 1) * F.array(*[F.lit(float(p)) for p in probs])[F.col("_j")]
+    upto = F.sum("count").over(Window.partitionBy(*keys, "_j").orderBy("_side", "_w"))
+    ranked = counted.withColumns({"_upto": upto, "_at": position}).withColumn("_from", F.col("_upto") - F.col("count"))
+
+    def holds(rank: Column) -> Column:
+        # The greatest value below a bracket and the least above it may be wanted too, as positions lie between ranks.
+        inside = (F.col("_side") == 1) & (F.col("_from") <= rank) & (rank < F.col("_upto"))
+        return F.max(F.when(inside, F.col("_w")).when((F.col("_side") == 0) & (rank == F.col("_upto") - 1), F.col("_high"))
+                     .when((F.col("_side") == 2) & (rank == F.col("_from")), F.col("_low")))
+
+    part = F.first("_at") - F.floor(F.first("_at"))
+    found = ranked.groupBy(*keys, "n_values", "_j").agg(
+        holds(F.floor("_at")).alias("_a"), holds(F.ceil("_at")).alias("_b"), part.alias("_part"))
+    missed = F.raise_error(F.lit("a quantile lies outside the range that its sketch gave")).cast("double")
+    between = F.when(F.col("_a") == F.col("_b"), F.col("_a")).otherwise(F.col("_a") + (F.col("_b") - F.col("_a")) * F.col("_part"))
+    values = F.array_sort(F.collect_list(F.struct("_j", F.coalesce(between, missed).alias("q"))))
+    return found.groupBy(*keys, "n_values").agg(F.transform(values, lambda x: x.q).alias("quantiles"))
+
+
 def approx_quantiles(df: DataFrame, columns: list[str], probs: list[float],
                      accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
     """Quantiles within a rank error of 1/accuracy, with exact counts, in one pass.

@@ -40,5 +40,75 @@ def test_profiles_files_and_reports_errors(spark):
     assert got[("diab_two.parquet", "x", "missing")] == 1
     assert got[("diab_two.parquet", "x", "max")] == 4.0
     assert got[("diab_empty.parquet", "*", "rows")] == 0
-    assert got[("diab_text.csv", "x", "non_missing")] == 2 and got[("diab_text.csv", "x", "mean")] is None
+    assert got[("diab_text.csv", "x", "non_missing")] == 2 and ("diab_text.csv", "x", "mean") not in got
     assert got[("diab_text.csv", "label", "mean")] == 0.5
+
+
+def test_every_file_is_profiled_in_full(spark, monkeypatch):
+    """Against pandas, file by file; files of one layout are read together and none by the driver."""
+    import random
+
+    from pyspark.sql.readwriter import DataFrameReader
+
+    from glycoflow.sources.profile import profile_files
+    root, rng, tables = tempfile.mkdtemp(prefix="run-", dir="/tmp"), random.Random(3), {}
+    for i in range(9):
+        n = rng.choice([1, 5, 60])
+        table = pd.DataFrame({"a.b": [rng.choice([None, 1.5, 2, 7, rng.random()]) for _ in range(n)],
+                              "A.B": [rng.random() for _ in range(n)], "flat": [3.0] * n,
+                              "is_diabetic": [rng.choice([0.0, 1.0, None]) for _ in range(n)]})
+        if i % 3 == 2:
+            table["is_diabetic"] = [rng.choice(["yes", "no "]) for _ in range(n)]
+        kind = "csv" if i % 2 else "parquet"
+        if kind == "parquet":
+            # Spark tells Parquet columns apart by more than their case.
+            table = table.rename(columns={"A.B": "other"})
+        path = f"{root}/file {i}.{kind}"
+        table.to_csv(path, index=False) if kind == "csv" else table.to_parquet(path)
+        tables[path] = kind, table
+    loads, plain = [], DataFrameReader.load
+    monkeypatch.setattr(DataFrameReader, "load", lambda self, path=None, *a, **k: loads.append(path) or plain(self, path, *a, **k))
+    from glycoflow.sources.files import discover, list_files
+    found = {}
+    for r in profile_files(spark, discover(list_files(spark, [root]))).collect():
+        assert r.error is None, r.error
+        found.setdefault(os.path.basename(r.path), {})[r.column_name, r.metric, r.item] = r.value
+    # One for the listing and one for each layout.
+    assert len(loads) < len(tables)
+    for path, (_, table) in tables.items():
+        got, expected = found[os.path.basename(path)], {("*", "rows", None): len(table)}
+        numbers = [c for c in table if table[c].map(lambda v: not isinstance(v, str)).all()]
+        for c in table:
+            expected |= {(c, "type", "number" if c in numbers else "text"): None, (c, "missing", None): table[c].isna().sum(),
+                         (c, "non_missing", None): table[c].notna().sum()}
+        for c in numbers:
+            v = table[c].astype(float)
+            expected |= {(c, "mean", None): v.mean(), (c, "std", None): v.std(), (c, "min", None): v.min(), (c, "max", None): v.max(),
+                         (c, "q1", None): v.quantile(0.25), (c, "median", None): v.quantile(0.5), (c, "q3", None): v.quantile(0.75)}
+            for d in numbers:
+                both = table[[c, d]].astype(float).dropna().to_numpy()
+                varies = len(both) > 1 and (both != both[0]).any(0).all()
+                corr = ((both - both.mean(0)) / both.std(0)).prod(1).mean() if varies else None
+                expected[c, "corr", d] = corr
+        for value, n in table["is_diabetic"].dropna().map(lambda v: v.strip() if isinstance(v, str) else str(int(v))).value_counts().items():
+            expected["is_diabetic", "class", value] = n
+        assert set(got) == set(expected), path
+        for key, value in expected.items():
+            missing = value is None or pd.isna(value)
+            assert (got[key] is None) if missing else abs(got[key] - value) < 1e-9, (path, key, got[key], value)
+
+
+def test_quantiles_of_all_groups_equal_plain_ones(spark):
+    import numpy as np
+
+    from glycoflow.operators.quantiles import quantiles_by_group
+    rng = np.random.default_rng(1)
+    keys, values = rng.choice(["big", "big", "big", "small", ""], 60_000), np.round(rng.normal(size=60_000), 3)
+    rows = [(str(k) or None, float(v) if i % 7 else float("nan")) for i, (k, v) in enumerate(zip(keys, values))]
+    rows += [("one", 5.0), ("one", None), ("none", None)]
+    table = spark.createDataFrame(rows, "k string, v double").repartition(9)
+    found = {r.k: (r.n_values, r.quantiles) for r in quantiles_by_group(table, ["k"], "v", [0.0, 0.25, 0.5, 0.99], 1000).collect()}
+    assert set(found) == {"big", "small", "one", None}
+    for key, (n, quantiles) in found.items():
+        group = [v for k, v in rows if k == key and v is not None and v == v]
+        assert n == len(group) and np.allclose(quantiles, np.quantile(group, [0.0, 0.25, 0.5, 0.99]), atol=1e-12)
