@@ -166,3 +166,21 @@ def test_golden_scores_metrics(spark):
     ev = M.evaluate(one_class, label="label").first()
     assert ev["precision"] == 0.0 and ev["f1_score"] == 0.0 and ev["roc_auc"] is None
     assert M.roc_auc_binned(M.labelled(one_class, label="label")).first()[0] is None
+
+
+def test_correlations_of_a_wide_table_equal_the_pairwise_rule(spark):
+    rng = np.random.default_rng(8)
+    x = rng.normal(size=(300, 1)) + rng.normal(size=(300, 500)) + 1e6 * rng.integers(0, 2, 500)
+    x[rng.random(x.shape) < 0.1] = np.nan
+    x[:, 0], x[:, 1] = 0.1, np.nan
+    x[:, 2] = np.where(np.isnan(x[:, 3]), x[:, 2], 7.7)     # constant wherever column 3 has a value
+    names = [f"c.{i}" for i in range(500)]
+    table = spark.createDataFrame([([float(v) for v in row],) for row in x], "v array<double>").repartition(5)
+    table = table.select(*[F.col("v")[i].alias(n) for i, n in enumerate(names)])
+    found = {(r.col_a, r.col_b): r["corr"] for r in correlation_matrix(table, names).collect()}
+    assert len(found) == 250_000
+    for a, b in [(0, 0), (0, 5), (1, 1), (1, 5), (2, 3), (3, 2), (2, 2), (5, 5), *rng.integers(2, 500, (3000, 2)).tolist()]:
+        p, q = x[~np.isnan(x[:, a]) & ~np.isnan(x[:, b])][:, [a, b]].T
+        varies = len(p) > 1 and np.ptp(p) > 0 and np.ptp(q) > 0
+        got = found[names[a], names[b]]
+        assert (got is None) if not varies else abs(got - np.corrcoef(p, q)[0, 1]) < 1e-6, (a, b, got)
