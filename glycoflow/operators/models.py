@@ -14,7 +14,7 @@ from glycoflow.operators.network import params_from_rows
 
 D = C.TRAIN_DEFAULTS
 
-# Networks are broadcast to every task; refuse ones whose tensors exceed this many values.
+# Networks are broadcast to every task together; refuse them if their tensors exceed this many values in all.
 MAX_BROADCAST_VALUES = 20_000_000
 
 
@@ -108,16 +108,24 @@ def load_model(params: DataFrame, configs: DataFrame, model_id: int) -> tuple[di
         raise ValueError(f"model {model_id} has no tensors")
     if not check["is_valid"]:
         raise ValueError(f"model {model_id} has a bad tensor: {check['problem']}")
-    size = params.where(F.col("model_id") == model_id).agg(F.sum(F.size("vals"))).first()[0] or 0
-    if size > MAX_BROADCAST_VALUES:
-        raise ValueError(f"model {model_id} has {size} values, more than can be broadcast")
-    rows = params.where(F.col("model_id") == model_id).dropDuplicates(["tensor_name"]).collect()
-    act = (configs.where(F.col("config_id") == check["config_id"]).select("activation").first())
-    activation = (act["activation"] if act and act["activation"] else D["activation"])
-    return params_from_rows(rows), activation
+    return _load(params, configs, {model_id: check["config_id"]})[model_id]
 
 
 def load_valid_models(params: DataFrame, configs: DataFrame) -> dict[int, tuple[dict, str]]:
     """Every model that passes the checks, with its activation."""
-    ok = [r["model_id"] for r in validate_params(params, configs).where("is_valid").collect()]
-    return {m: load_model(params, configs, m) for m in ok}
+    valid = validate_params(params, configs).where("is_valid").select("model_id", "config_id").collect()
+    return _load(params, configs, {r["model_id"]: r["config_id"] for r in valid})
+
+
+def _load(params: DataFrame, configs: DataFrame, wanted: dict[int, int]) -> dict[int, tuple[dict, str]]:
+    """Tensors and activations of the wanted models (id to configuration), after a check of their size in all."""
+    tensors = params.where(F.col("model_id").isin(list(wanted)))
+    size = tensors.agg(F.sum(F.size("vals"))).first()[0] or 0
+    if size > MAX_BROADCAST_VALUES:
+        raise ValueError(f"models {sorted(wanted)} have {size} values, more than can be broadcast")
+    named = configs.where(F.col("config_id").isin(list(wanted.values()))).select("config_id", "activation").collect()
+    activations = {r["config_id"]: r["activation"] for r in named}
+    rows: dict[int, list] = {m: [] for m in wanted}
+    for r in tensors.dropDuplicates(["model_id", "tensor_name"]).collect():
+        rows[r["model_id"]].append(r)
+    return {m: (params_from_rows(rows[m]), activations.get(config) or D["activation"]) for m, config in wanted.items()}

@@ -83,11 +83,12 @@ def log_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_mean_log_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean of per-batch mean losses, batches of 64 in (record_id, loaded_at) order."""
-    scored = scored_rows(spark, data_dir, keep=[C.ID_COL, "loaded_at"])
-    rows = scored.select(C.ID_COL, "loaded_at", "logit",
-                         F.coalesce(F.col(C.LABEL).cast("double"), F.lit(0.0)).alias("label"))
+    # Rows are ranked before scoring, so that each is scored once.
+    rows = prepared_rows(spark, data_dir, with_split=False, keep=[C.ID_COL, "loaded_at"])
     ranked = ordered_rank(rows, [C.ID_COL, "loaded_at"], "_rank")
-    per_batch = (ranked.groupBy(F.floor(F.col("_rank") / 64).alias("batch"))
+    scored = score_with(ranked, {SCORING_MODEL: _model(spark, data_dir)}, ["_rank", C.LABEL])
+    label = F.coalesce(F.col(C.LABEL).cast("double"), F.lit(0.0)).alias("label")
+    per_batch = (scored.select("_rank", "logit", label).groupBy(F.floor(F.col("_rank") / 64).alias("batch"))
                  .agg(F.avg(bce_with_logits("logit", "label")).alias("m")))
     return per_batch.agg(F.count(F.lit(1)).alias("n_batches"), F.avg("m").alias("batch_mean_loss"))
 
