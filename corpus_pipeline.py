@@ -19,7 +19,7 @@ LEAST_LANGUAGE_SCORE = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters or without a clear language."""
+    """Drop documents without letters, null texts among them, or without a clear language."""
     languages, log_p = language.fit(docs)
     found = docs.withColumn("_found", language.identify(F.col("text"), languages, log_p, pieces.model_bytes()))
     known = (F.col("_found.lang") != language.UNKNOWN) & (F.col("_found.score") >= LEAST_LANGUAGE_SCORE)
@@ -27,27 +27,39 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near copies."""
-    groups = near_duplicates.near_duplicate_groups(docs)
-    kept = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    first = docs.join(kept, "doc_id", "left_semi")
-    return first.dropDuplicates(["doc_id"])
+    """Keep one document of every group of near copies: the smallest id, and one without an id only if none has any.
+
+    Documents that share an id, or have none, are told apart by their other
+    columns, so unlike texts all stay. Rows that are equal in everything are
+    one document. Texts without words are near copies of each other.
+    """
+    number = F.col("doc_id")
+    row = F.struct(number.isNull().alias("nameless"), F.coalesce(number, F.lit(0)).alias("id"), F.xxhash64(*docs.columns).alias("rest"))
+    named = docs.withColumn("_row", row)
+    groups = near_duplicates.near_duplicate_groups(named, "_row")
+    kept = groups.where(F.col("_row") == F.col("component_id")).select("_row").distinct()
+    return named.join(kept, "_row", "left_semi").dropDuplicates(["_row"]).drop("_row")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents of which a twentieth or more are benchmark passages."""
-    found = phrase_index.contamination(docs, read_table(spark, sf_dir, "benchmark"))
-    return docs.join(found.where("contaminated").select("doc_id"), "doc_id", "left_anti")
+    """Drop documents of which a twentieth or more are benchmark passages.
+
+    Only the text decides, so documents with a shared or missing id are judged
+    one by one. A null text has no passages and stays.
+    """
+    named = docs.withColumn("_text", F.unhex(F.md5(F.coalesce("text", F.lit("")))))
+    found = phrase_index.contamination(named, read_table(spark, sf_dir, "benchmark"), "_text")
+    return named.join(found.where("contaminated").select("_text"), "_text", "left_anti").select(*docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace secrets in the texts and count their characters anew."""
+    """Replace secrets in the texts and count their characters anew; every row stays, null texts as they are."""
     kind = docs.schema["n_chars"].dataType
     return credentials.redact_secrets(docs).withColumn("n_chars", F.length("text").cast(kind)).select(*docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document that is left, with the text they decode to."""
+    """Token ids of every document that is left, with the text they decode to; a null text has none."""
     return pieces.encode_and_decode(docs)
 
 
