@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from glycoflow import config as C
 from glycoflow.functions.columns import clean_double, parse_number, site_key
 from glycoflow.operators import metrics as M
+from glycoflow.operators import running_state
 from glycoflow.operators.models import load_model
 from glycoflow.operators.preparation import PreparationState, prepare
 from glycoflow.operators.scoring import score_logits, with_predictions
@@ -149,3 +150,23 @@ def factor_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     found = M.roc_auc_by_model(scored, F.col("model_id"))
     return spark.createDataFrame([(c, found.get(0), found.get(number)) for number, c in enumerate(C.RAW_FEATURES, 1)],
                                  "column_name string, full_auc double, auc_without double")
+
+
+def update_preparation_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow the preparation state through the monthly loads, each month from its new rows and the saved state alone.
+
+    Every month's state is kept. One row per month and feature, with figures of all rows loaded up to its end.
+    """
+    folder, rows = new_run_dir(spark, "update_preparation_state"), survey(spark, data_dir)
+    months = [r.month for r in rows.select(F.trunc("loaded_at", "month").alias("month")).distinct().orderBy("month").collect()]
+    found, saved = [], None
+    for month in months:
+        # The bounds on loaded_at reach the scan, which skips what was loaded in other months.
+        loaded = F.col("loaded_at")
+        start = F.lit(month).cast(rows.schema["loaded_at"].dataType)
+        new = rows.where((loaded >= start) & (loaded < F.add_months(F.lit(month), 1).cast(rows.schema["loaded_at"].dataType)))
+        target = f"{folder}/month={month:%Y-%m}"
+        running_state.update_state(new, target, saved)
+        found += [(f"{month:%Y-%m}", *figures) for figures in running_state.state_figures(spark, target)]
+        saved = target
+    return spark.createDataFrame(found, "month string, " + running_state.FIGURES)
