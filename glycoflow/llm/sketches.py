@@ -147,7 +147,7 @@ def map_following(df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordB
     own = F.struct(part.alias("part"), F.lit(0).alias("after"))
     extra = _look_up(F.col("key"), before)
     copies = F.when(extra.isNotNull(), F.array(own, F.struct(extra.alias("part"), F.lit(1).alias("after")))).otherwise(F.array(own))
-    placed = (rows.select("*", F.inline(copies)).repartition(n, "part")
+    placed = (rows.select("*", F.inline(copies)).repartitionById(n, "part")
               .sortWithinPartitions("part", "after", "key", F.xxhash64("text"), "text"))
 
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
