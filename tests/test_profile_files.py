@@ -112,3 +112,16 @@ def test_quantiles_of_all_groups_equal_plain_ones(spark):
     for key, (n, quantiles) in found.items():
         group = [v for k, v in rows if k == key and v is not None and v == v]
         assert n == len(group) and np.allclose(quantiles, np.quantile(group, [0.0, 0.25, 0.5, 0.99]), atol=1e-12)
+
+
+def test_small_files_are_opened_once_for_all_passes(spark, monkeypatch):
+    from glycoflow.sources import profile
+    from glycoflow.sources.files import discover, list_files
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for i in range(20):
+        pd.DataFrame({"x": [i, i + 1.5], "label": [0, 1]}).to_csv(f"{root}/diab_{i}.csv", index=False)
+    read, plain = [], profile._profile
+    monkeypatch.setattr(profile, "_profile", lambda rows, *rest: read.extend(rows.inputFiles()) or plain(rows, *rest))
+    found = profile.profile_files(spark, discover(list_files(spark, [root])))
+    assert found.where("metric = 'mean' and column_name = 'x'").agg({"value": "sum"}).first()[0] == sum(i + 0.75 for i in range(20))
+    assert read and not any(name.endswith(".csv") for name in read)
